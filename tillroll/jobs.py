@@ -318,3 +318,19 @@ def approx_invoice_total_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_frequent_tracks(spark: SparkSession, root: str, min_share: float = 0.01) -> DataFrame:
     return approx.approx_frequent_tracks(*_t(spark, root, "invoice_line"), min_share=min_share)
+
+
+# Export ------------------------------------------------------------------------
+
+def result_csv_export(spark: SparkSession, root: str, out_path: str,
+                      analysis: str = "purchase_cadence") -> DataFrame:
+    """Save one analysis result as a single CSV file at ``out_path`` and read it back.
+
+    ``analysis`` names any job of this module that needs only ``(spark, root)``.
+    The returned DataFrame is the file's content, every column as text.
+    """
+    from tillroll.sources.csv_export import export_csv, read_csv
+
+    result = globals()[analysis](spark, root)
+    export_csv(spark, result, out_path, single_file=True)
+    return read_csv(spark, out_path)
