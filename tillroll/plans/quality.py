@@ -26,26 +26,29 @@ def load_report(tables: dict[str, DataFrame]) -> DataFrame:
     Nothing is dropped or repaired.  Duplicates compare all columns with NULLs
     equal.  A row is dangling when at least one of its non-NULL references
     names no row of the referenced table.
+
+    Each table is read once: its rows are first grouped on all columns with a
+    count (a map-side combined aggregate), and the reference checks run on
+    those distinct rows, weighted by their counts.  Repeated rows therefore
+    cost the reference joins nothing.
     """
     parts = []
     for name in TABLE_NAMES:
         df = tables[name]
-        refs = [r for r in REFERENCES if r[0] == name]
-        flagged = df
+        distinct = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
         flags = []
-        for i, (_, column, target, key) in enumerate(refs):
+        for i, (_, column, target, key) in enumerate(r for r in REFERENCES if r[0] == name):
             flag = "_dangling_%d" % i
-            flagged = _flag_missing(flagged, column, tables[target], key, flag)
+            distinct = _flag_missing(distinct, column, tables[target], key, flag)
             flags.append(F.col(flag))
         dangling = F.lit(False)
         for f in flags:
             dangling = dangling | f
-        counts = flagged.agg(F.count(F.lit(1)).alias("rows_read"),
-                             F.count(F.when(dangling, True)).alias("dangling_rows"))
-        distinct = df.distinct().agg(F.count(F.lit(1)).alias("_distinct"))
-        parts.append(counts.crossJoin(distinct).select(
-            F.lit(name).alias("table_name"), "rows_read",
-            (F.col("rows_read") - F.col("_distinct")).alias("duplicate_rows"), "dangling_rows"))
+        parts.append(distinct.agg(
+            F.lit(name).alias("table_name"),
+            F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("rows_read"),
+            (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast("bigint").alias("duplicate_rows"),
+            F.coalesce(F.sum(F.when(dangling, F.col("_n"))), F.lit(0)).cast("bigint").alias("dangling_rows")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
