@@ -168,13 +168,14 @@ def billing_countries(invoice: DataFrame) -> DataFrame:
 def invoices_above_average(invoice: DataFrame) -> DataFrame:
     """Invoices whose total is strictly above the exact mean of all totals.
 
-    The comparison ``total * n > sum`` is exact; the mean is one broadcast row.
+    The comparison ``total * n > sum`` is exact.  The sum, the count and the
+    rounded mean are one aggregate row, computed once and broadcast.
     """
-    stats = invoice.agg(F.sum("total").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    stats = (invoice.agg(F.sum("total").alias("_sum"), F.count(F.lit(1)).alias("_n"))
+             .withColumn("mean_total", exact_mean(F.col("_sum"), F.col("_n"), 6, scale=2)))
     joined = invoice.select("invoice_id", "total").crossJoin(F.broadcast(stats))
     return (joined.filter(F.col("total") * F.col("_n") > F.col("_sum"))
-            .select("invoice_id", "total",
-                    exact_mean(F.col("_sum"), F.col("_n"), 6, scale=2).alias("mean_total")))
+            .select("invoice_id", "total", "mean_total"))
 
 
 def invoice_calendar_labels(invoice: DataFrame) -> DataFrame:
