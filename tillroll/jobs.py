@@ -120,6 +120,10 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return customers.cohort_retention(*_t(spark, root, "invoice", "buyer"))
 
 
+def support_rep_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return customers.support_rep_revenue(*_t(spark, root, "buyer", "invoice"))
+
+
 # Sales -----------------------------------------------------------------------
 
 def monthly_sales_trend(spark: SparkSession, root: str) -> DataFrame:
@@ -193,6 +197,10 @@ def store_totals(spark: SparkSession, root: str) -> DataFrame:
     return sales.store_totals(*_t(spark, root, "invoice", "invoice_line", "track"))
 
 
+def invoice_size_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return sales.invoice_size_histogram(*_t(spark, root, "invoice", "invoice_line"))
+
+
 # Products --------------------------------------------------------------------
 
 def title_length_sales(spark: SparkSession, root: str, bounds: Sequence[int] = DEFAULT_TITLE_BOUNDS) -> DataFrame:
@@ -264,6 +272,14 @@ def country_genre_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     return products.country_genre_revenue_share(*_t(spark, root, "invoice_line", "invoice", "track", "genre"))
 
 
+def artist_revenue_share(spark: SparkSession, root: str) -> DataFrame:
+    return products.artist_revenue_share(*_t(spark, root, "invoice_line", "track", "album"))
+
+
+def promotion_discount_by_genre(spark: SparkSession, root: str) -> DataFrame:
+    return products.promotion_discount_by_genre(*_t(spark, root, "invoice_line", "track", "genre"))
+
+
 def line_revenue(spark: SparkSession, root: str) -> DataFrame:
     return products.line_revenue_rows(*_t(spark, root, "invoice_line"))
 

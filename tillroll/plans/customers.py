@@ -16,6 +16,7 @@ from tillroll.functions.columns import (display_name, interval_json, line_revenu
 from tillroll.functions.numeric import exact_mean, percent
 from tillroll.operators.ranking import dense_rank_global, top_k, top_levels
 from tillroll.operators.sequences import with_previous
+from tillroll.operators.shares import share_of_grouped_total
 
 
 def buyer_names(buyer: DataFrame, name_col: str = "customer_name") -> DataFrame:
@@ -321,3 +322,19 @@ def cohort_retention(invoice: DataFrame, buyer: DataFrame) -> DataFrame:
     label = F.format_string("%04d-%02d", (F.col("_c") / 12).cast("int"), (F.col("_c") % 12 + 1).cast("int"))
     return out.select(label.alias("cohort_month"), "months_since_first", "cohort_size", "active_customers",
                       percent(F.col("active_customers"), F.col("cohort_size"), 2).alias("retention_percentage"))
+
+
+def support_rep_revenue(buyer: DataFrame, invoice: DataFrame) -> DataFrame:
+    """Per support rep: purchasing buyers, invoices, revenue and share of revenue (2 places).
+
+    Invoices count when their buyer exists; they are attributed to the
+    buyer's ``support_rep_id`` (NULL forming one group).  The denominator is
+    the revenue of all such invoices.  Invoices are reduced per buyer before
+    the buyer table is joined.
+    """
+    per_buyer = invoice.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_n"), F.sum("total").alias("_rev"))
+    attributed = per_buyer.join(buyer.select("customer_id", "support_rep_id"), "customer_id")
+    grouped = attributed.groupBy("support_rep_id").agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("_n").cast("bigint").alias("number_of_invoices"),
+        F.sum("_rev").cast("decimal(20,2)").alias("revenue"))
+    return share_of_grouped_total(grouped, "revenue", "percentage_of_revenue", 2, 2)

@@ -16,7 +16,7 @@ from tillroll.functions.columns import (DEFAULT_TITLE_BOUNDS, duration_band, lin
                                         title_band, whole_seconds)
 from tillroll.functions.numeric import exact_mean, percent
 from tillroll.operators.keywords import STOP_WORDS, title_vocabulary, word_matches
-from tillroll.operators.ranking import top_k, top_levels
+from tillroll.operators.ranking import dense_rank_global, top_k, top_levels
 from tillroll.operators.shares import share_of_grouped_total, with_share
 
 
@@ -227,3 +227,46 @@ def invoice_line_detail(invoice_line: DataFrame, invoice: DataFrame, track: Data
               .join(genre.select("genre_id", F.col("name").alias("genre_name")), "genre_id", "left"))
     return detail.select("invoice_id", "customer_id", "invoice_date", "track_id", "track_name", "album_id",
                          "genre_id", "genre_name", "unit_price", "quantity", line_revenue().alias("line_revenue"))
+
+
+def artist_revenue_share(invoice_line: DataFrame, track: DataFrame, album: DataFrame) -> DataFrame:
+    """Line revenue per album artist, its share of all line revenue (2 places) and its dense rank.
+
+    Lines count for an artist when their track and the track's album exist;
+    artists are ``artist_name`` as stored, NULL forming one group.  The
+    denominator is the revenue of every line, as for the genre shares.  The
+    rank is over all artists without a one-task window.
+    """
+    per_track = sales_per_track(invoice_line)
+    known = (per_track.join(track.select("track_id", "album_id"), "track_id")
+             .join(album.select("album_id", "artist_name"), "album_id"))
+    grouped = known.groupBy("artist_name").agg(F.sum("revenue").cast("decimal(38,2)").alias("artist_revenue"))
+    total = per_track.agg(F.sum("revenue").alias("_all"))
+    shared = with_share(grouped, "artist_revenue", total, "_all", "percentage_of_total", 2, 2)
+    ranked = dense_rank_global(shared, "artist_revenue", "artist_rank", descending=True)
+    return ranked.select("artist_name", "artist_revenue", "percentage_of_total", "artist_rank")
+
+
+def promotion_discount_by_genre(invoice_line: DataFrame, track: DataFrame, genre: DataFrame) -> DataFrame:
+    """Per genre name: lines, lines sold below list price, list and paid revenue, and the discount.
+
+    Lines count when their track exists; tracks without a genre or with a
+    genre id that names no genre row form the NULL group.  List revenue
+    prices every unit at the track's list price; the discount is list minus
+    paid revenue (negative where lines paid more than list).  Lines are
+    first reduced per track and price paid, which folds the hit track into a
+    few rows before the join.
+    """
+    per_price = invoice_line.groupBy("track_id", "unit_price").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("quantity").cast("bigint").alias("_units"))
+    priced = per_price.join(track.select("track_id", "genre_id", F.col("unit_price").alias("_list")), "track_id")
+    named = priced.join(genre.select("genre_id", F.col("name").alias("genre_name")), "genre_id", "left")
+    list_rev = F.col("_list") * F.col("_units")
+    paid_rev = F.col("unit_price") * F.col("_units")
+    out = named.groupBy("genre_name").agg(
+        F.sum("_lines").cast("bigint").alias("number_of_lines"),
+        F.sum(F.when(F.col("unit_price") < F.col("_list"), F.col("_lines")).otherwise(F.lit(0)))
+        .cast("bigint").alias("promoted_lines"),
+        F.sum(list_rev).cast("decimal(38,2)").alias("list_revenue"),
+        F.sum(paid_rev).cast("decimal(38,2)").alias("paid_revenue"))
+    return out.withColumn("discount", (F.col("list_revenue") - F.col("paid_revenue")).cast("decimal(38,2)"))

@@ -201,3 +201,17 @@ def store_totals(invoice: DataFrame, invoice_line: DataFrame, track: DataFrame)
                              F.sum(line_revenue()).cast("decimal(38,2)").alias("line_revenue"))
     tracks = track.agg(F.count(F.lit(1)).alias("number_of_tracks"))
     return inv.crossJoin(lines).crossJoin(tracks)
+
+
+def invoice_size_histogram(invoice: DataFrame, invoice_line: DataFrame) -> DataFrame:
+    """Invoices counted by their number of lines, with each count's share of invoices (2 places).
+
+    Every invoice row counts; one without lines has 0 lines.  Lines whose
+    invoice does not exist are ignored.  Lines are counted per invoice by a
+    map-side combined aggregate before the join with the invoices.
+    """
+    per_invoice = invoice_line.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("_lines"))
+    sized = invoice.select("invoice_id").join(per_invoice, "invoice_id", "left")
+    grouped = sized.groupBy(F.coalesce(F.col("_lines"), F.lit(0)).cast("bigint").alias("lines_per_invoice")).agg(
+        F.count(F.lit(1)).alias("number_of_invoices"))
+    return share_of_grouped_total(grouped, "number_of_invoices", "percentage_of_invoices", 2, 0)
