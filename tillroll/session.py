@@ -8,7 +8,13 @@ from pyspark.sql import SparkSession
 # re-plans joins and partition counts from runtime sizes, splits skewed
 # join partitions (a handful of buyers and one hit track carry a large share
 # of all rows), and the UI stays off because nothing here serves pages.
+# Streaming state (one row per customer or track for the running aggregates)
+# lives in RocksDB on executor disk rather than in executor memory, with
+# changelog checkpoints so each micro-batch uploads only what changed.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
