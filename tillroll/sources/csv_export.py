@@ -6,16 +6,18 @@ print as ``YYYY-MM-DD HH:MM:SS`` (with a fraction only when there is one)
 and day-time intervals print as JSON of days, hours, minutes and seconds.
 
 The rows are written in parallel, one part file per partition.  When one file
-is wanted, the parts are then appended in partition order, which is the
-row order for a sorted result, behind a single header line; the bytes are
-streamed through the filesystem client, never held in memory.
+is wanted, the parts are joined in partition order, which is the row order
+for a sorted result, behind a single header line.  Where the filesystem can
+concatenate files (HDFS), the join moves no bytes: the parts' blocks are
+attached to the header file.  Elsewhere the bytes are streamed through the
+filesystem client, never held in memory.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -33,7 +35,8 @@ CSV_OPTIONS = {
     "lineSep": "\n",
 }
 
-_EPOCH = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _epoch() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def as_text(df: DataFrame) -> DataFrame:
@@ -42,7 +45,7 @@ def as_text(df: DataFrame) -> DataFrame:
     for field in df.schema.fields:
         c = F.col(field.name)
         if isinstance(field.dataType, T.DayTimeIntervalType):
-            c = interval_json(micros_between(_EPOCH, _EPOCH + c))
+            c = interval_json(micros_between(_epoch(), _epoch() + c))
         elif isinstance(field.dataType, T.TimestampType):
             c = c.cast("timestamp_ntz").cast("string")
         else:
@@ -70,26 +73,55 @@ def export_csv(spark: SparkSession, df: DataFrame, path: str, *, single_file: bo
     text.write.options(**CSV_OPTIONS).mode("errorifexists").csv(parts_dir)
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts_path = jvm.org.apache.hadoop.fs.Path(parts_dir)
+    hpath = jvm.org.apache.hadoop.fs.Path
+    parts_path = hpath(parts_dir)
     fs = parts_path.getFileSystem(conf)
-    names = sorted(s.getPath().getName() for s in fs.listStatus(parts_path)
-                   if s.getPath().getName().startswith("part-"))
-    out = fs.create(jvm.org.apache.hadoop.fs.Path(path), False)
+    parts = [hpath(parts_path, name) for name in sorted(
+        s.getPath().getName() for s in fs.listStatus(parts_path) if s.getPath().getName().startswith("part-"))]
+    header_path = hpath(parts_path, "_header.csv")
+    out = fs.create(header_path, False)
     try:
         out.write(bytearray(_header(df).encode("utf-8")))
-        for name in names:
-            src = fs.open(jvm.org.apache.hadoop.fs.Path(parts_path, name))
-            try:
-                jvm.org.apache.hadoop.io.IOUtils.copyBytes(src, out, conf, False)
-            finally:
-                src.close()
     finally:
         out.close()
+    if not _concat(spark, fs, header_path, parts):
+        out = fs.create(hpath(path), False)
+        try:
+            for src_path in [header_path, *parts]:
+                src = fs.open(src_path)
+                try:
+                    jvm.org.apache.hadoop.io.IOUtils.copyBytes(src, out, conf, False)
+                finally:
+                    src.close()
+        finally:
+            out.close()
+    elif not fs.rename(header_path, hpath(path)):
+        raise OSError(f"could not move the joined file to {path}")
     # The part folder was made by this call just above.
     fs.delete(parts_path, True)
     return path
 
 
+def _concat(spark: SparkSession, fs, target, sources) -> bool:
+    """Append ``sources`` to ``target`` without copying, where the filesystem supports it.
+
+    Returns False, having changed nothing, when the filesystem has no
+    concatenation (local and most object stores).
+    """
+    if not sources:
+        return True
+    array = spark.sparkContext._gateway.new_array(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, len(sources))
+    for i, src in enumerate(sources):
+        array[i] = src
+    try:
+        fs.concat(target, array)
+    except Exception as exc:
+        if "UnsupportedOperation" in type(exc).__name__ or "not supported" in str(exc).lower():
+            return False
+        raise
+    return True
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported file back; every column is text."""
     return (spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
