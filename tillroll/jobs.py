@@ -2,7 +2,9 @@
 
 Every job takes ``(spark, root)`` plus the analysis parameters with their
 defaults, where ``root`` holds one ``<table>.parquet`` per store table.  The
-result is a lazy DataFrame; nothing is collected.
+result is a lazy DataFrame; nothing is collected.  The report-style analyses
+also take ``csv_path``: given one, the result is computed once, saved there as
+a single CSV file (in the result's order) and returned.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.columns import DEFAULT_TITLE_BOUNDS
 from tillroll.plans import approx, customers, products, quality, sales
+from tillroll.sources.csv_export import save_result
 from tillroll.sources.schemas import TABLE_NAMES
 from tillroll.sources.store import read_table
 
@@ -22,18 +25,25 @@ def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
+def _saved(spark: SparkSession, result: DataFrame, csv_path: str | None) -> DataFrame:
+    """The result, saved first as one CSV file at ``csv_path`` when one is given."""
+    return save_result(spark, result, csv_path) if csv_path else result
+
+
 # Customers -------------------------------------------------------------------
 
-def monthly_top_customers(spark: SparkSession, root: str, top_n: int = 3) -> DataFrame:
-    return customers.monthly_top_customers(*_t(spark, root, "invoice", "buyer"), top_n=top_n)
+def monthly_top_customers(spark: SparkSession, root: str, top_n: int = 3,
+                          csv_path: str | None = None) -> DataFrame:
+    return _saved(spark, customers.monthly_top_customers(*_t(spark, root, "invoice", "buyer"), top_n=top_n), csv_path)
 
 
 def yearly_top_customers(spark: SparkSession, root: str, top_n: int = 3) -> DataFrame:
     return customers.yearly_top_customers(*_t(spark, root, "invoice", "buyer"), top_n=top_n)
 
 
-def purchase_gaps(spark: SparkSession, root: str) -> DataFrame:
-    return customers.purchase_gaps(*_t(spark, root, "invoice", "buyer"))
+def purchase_gaps(spark: SparkSession, root: str,
+                  csv_path: str | None = None) -> DataFrame:
+    return _saved(spark, customers.purchase_gaps(*_t(spark, root, "invoice", "buyer")), csv_path)
 
 
 def purchase_gap_text(spark: SparkSession, root: str) -> DataFrame:
@@ -44,36 +54,42 @@ def customer_longest_gap(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_longest_gap(*_t(spark, root, "invoice", "buyer"))
 
 
-def top_average_invoice(spark: SparkSession, root: str, top_n: int = 5) -> DataFrame:
-    return customers.top_average_invoice(*_t(spark, root, "invoice", "buyer"), top_n=top_n)
+def top_average_invoice(spark: SparkSession, root: str, top_n: int = 5,
+                        csv_path: str | None = None) -> DataFrame:
+    return _saved(spark, customers.top_average_invoice(*_t(spark, root, "invoice", "buyer"), top_n=top_n), csv_path)
 
 
-def spending_declines(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
-    return customers.spending_declines(*_t(spark, root, "invoice", "buyer"), limit=limit)
+def spending_declines(spark: SparkSession, root: str, limit: int = 10,
+                      csv_path: str | None = None) -> DataFrame:
+    return _saved(spark, customers.spending_declines(*_t(spark, root, "invoice", "buyer"), limit=limit), csv_path)
 
 
 def monthly_spend_declines(spark: SparkSession, root: str) -> DataFrame:
     return customers.monthly_spend_declines(*_t(spark, root, "invoice", "buyer"))
 
 
-def least_frequent_customer(spark: SparkSession, root: str, limit: int = 1) -> DataFrame:
-    return customers.least_frequent_customer(*_t(spark, root, "invoice", "buyer"), limit=limit)
+def least_frequent_customer(spark: SparkSession, root: str, limit: int = 1,
+                            csv_path: str | None = None) -> DataFrame:
+    return _saved(spark, customers.least_frequent_customer(*_t(spark, root, "invoice", "buyer"), limit=limit), csv_path)
 
 
 def least_frequent_customers_tied(spark: SparkSession, root: str) -> DataFrame:
     return customers.least_frequent_customers_tied(*_t(spark, root, "invoice", "buyer"))
 
 
-def most_active_customers(spark: SparkSession, root: str) -> DataFrame:
-    return customers.most_active_customers(*_t(spark, root, "invoice_line", "invoice", "buyer"))
+def most_active_customers(spark: SparkSession, root: str,
+                          csv_path: str | None = None) -> DataFrame:
+    return _saved(spark, customers.most_active_customers(*_t(spark, root, "invoice_line", "invoice", "buyer")), csv_path)
 
 
-def customer_lifetime(spark: SparkSession, root: str) -> DataFrame:
-    return customers.customer_lifetime(*_t(spark, root, "invoice", "buyer"))
+def customer_lifetime(spark: SparkSession, root: str,
+                      csv_path: str | None = None) -> DataFrame:
+    return _saved(spark, customers.customer_lifetime(*_t(spark, root, "invoice", "buyer")), csv_path)
 
 
-def purchase_cadence(spark: SparkSession, root: str) -> DataFrame:
-    return customers.purchase_cadence(*_t(spark, root, "invoice", "buyer"))
+def purchase_cadence(spark: SparkSession, root: str,
+                     csv_path: str | None = None) -> DataFrame:
+    return _saved(spark, customers.purchase_cadence(*_t(spark, root, "invoice", "buyer")), csv_path)
 
 
 def purchase_cadence_full_count(spark: SparkSession, root: str) -> DataFrame:
@@ -126,32 +142,37 @@ def support_rep_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 # Sales -----------------------------------------------------------------------
 
-def monthly_sales_trend(spark: SparkSession, root: str) -> DataFrame:
-    return sales.monthly_sales_trend(*_t(spark, root, "invoice"))
+def monthly_sales_trend(spark: SparkSession, root: str,
+                        csv_path: str | None = None) -> DataFrame:
+    return _saved(spark, sales.monthly_sales_trend(*_t(spark, root, "invoice")), csv_path)
 
 
 def yearly_sales_trend(spark: SparkSession, root: str) -> DataFrame:
     return sales.yearly_sales_trend(*_t(spark, root, "invoice"))
 
 
-def monthly_sales_share(spark: SparkSession, root: str) -> DataFrame:
-    return sales.monthly_sales_share(*_t(spark, root, "invoice"))
+def monthly_sales_share(spark: SparkSession, root: str,
+                        csv_path: str | None = None) -> DataFrame:
+    return _saved(spark, sales.monthly_sales_share(*_t(spark, root, "invoice")), csv_path)
 
 
 def month_of_year_share(spark: SparkSession, root: str) -> DataFrame:
     return sales.month_of_year_share(*_t(spark, root, "invoice"))
 
 
-def weekday_invoice_share(spark: SparkSession, root: str) -> DataFrame:
-    return sales.weekday_invoice_share(*_t(spark, root, "invoice"))
+def weekday_invoice_share(spark: SparkSession, root: str,
+                          csv_path: str | None = None) -> DataFrame:
+    return _saved(spark, sales.weekday_invoice_share(*_t(spark, root, "invoice")), csv_path)
 
 
-def country_order_value(spark: SparkSession, root: str) -> DataFrame:
-    return sales.country_order_value(*_t(spark, root, "invoice"))
+def country_order_value(spark: SparkSession, root: str,
+                        csv_path: str | None = None) -> DataFrame:
+    return _saved(spark, sales.country_order_value(*_t(spark, root, "invoice")), csv_path)
 
 
-def country_yoy_growth(spark: SparkSession, root: str, years: tuple[int, int] = (2023, 2024)) -> DataFrame:
-    return sales.country_yoy_growth(*_t(spark, root, "invoice"), years=years)
+def country_yoy_growth(spark: SparkSession, root: str, years: tuple[int, int] = (2023, 2024),
+                       csv_path: str | None = None) -> DataFrame:
+    return _saved(spark, sales.country_yoy_growth(*_t(spark, root, "invoice"), years=years), csv_path)
 
 
 def country_growth_all_years(spark: SparkSession, root: str) -> DataFrame:
@@ -203,8 +224,9 @@ def invoice_size_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 # Products --------------------------------------------------------------------
 
-def title_length_sales(spark: SparkSession, root: str, bounds: Sequence[int] = DEFAULT_TITLE_BOUNDS) -> DataFrame:
-    return products.title_length_sales(*_t(spark, root, "invoice_line", "track"), bounds=bounds)
+def title_length_sales(spark: SparkSession, root: str, bounds: Sequence[int] = DEFAULT_TITLE_BOUNDS,
+                       csv_path: str | None = None) -> DataFrame:
+    return _saved(spark, products.title_length_sales(*_t(spark, root, "invoice_line", "track"), bounds=bounds), csv_path)
 
 
 def track_length_band(spark: SparkSession, root: str, bounds: Sequence[int] = DEFAULT_TITLE_BOUNDS) -> DataFrame:
@@ -215,8 +237,9 @@ def track_seconds(spark: SparkSession, root: str) -> DataFrame:
     return products.track_seconds(*_t(spark, root, "track"))
 
 
-def duration_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return products.duration_histogram(*_t(spark, root, "track"))
+def duration_histogram(spark: SparkSession, root: str,
+                       csv_path: str | None = None) -> DataFrame:
+    return _saved(spark, products.duration_histogram(*_t(spark, root, "track")), csv_path)
 
 
 def title_vocabulary(spark: SparkSession, root: str, min_count: int = 25) -> DataFrame:
@@ -227,24 +250,29 @@ def title_word_matches(spark: SparkSession, root: str, min_count: int = 25) -> D
     return products.title_word_matches(*_t(spark, root, "track"), min_count=min_count)
 
 
-def title_keyword_sales(spark: SparkSession, root: str, min_count: int = 25) -> DataFrame:
-    return products.title_keyword_sales(*_t(spark, root, "track", "invoice_line"), min_count=min_count)
+def title_keyword_sales(spark: SparkSession, root: str, min_count: int = 25,
+                        csv_path: str | None = None) -> DataFrame:
+    return _saved(spark, products.title_keyword_sales(*_t(spark, root, "track", "invoice_line"), min_count=min_count), csv_path)
 
 
-def genre_revenue_share(spark: SparkSession, root: str) -> DataFrame:
-    return products.genre_revenue_share(*_t(spark, root, "invoice_line", "track", "genre"))
+def genre_revenue_share(spark: SparkSession, root: str,
+                        csv_path: str | None = None) -> DataFrame:
+    return _saved(spark, products.genre_revenue_share(*_t(spark, root, "invoice_line", "track", "genre")), csv_path)
 
 
-def genre_unit_share(spark: SparkSession, root: str) -> DataFrame:
-    return products.genre_unit_share(*_t(spark, root, "invoice_line", "track", "genre"))
+def genre_unit_share(spark: SparkSession, root: str,
+                     csv_path: str | None = None) -> DataFrame:
+    return _saved(spark, products.genre_unit_share(*_t(spark, root, "invoice_line", "track", "genre")), csv_path)
 
 
-def duration_sales_correlation(spark: SparkSession, root: str) -> DataFrame:
-    return products.duration_sales_correlation(*_t(spark, root, "invoice_line", "track"))
+def duration_sales_correlation(spark: SparkSession, root: str,
+                               csv_path: str | None = None) -> DataFrame:
+    return _saved(spark, products.duration_sales_correlation(*_t(spark, root, "invoice_line", "track")), csv_path)
 
 
-def top_albums(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:
-    return products.top_albums(*_t(spark, root, "invoice_line", "track", "album"), limit=limit)
+def top_albums(spark: SparkSession, root: str, limit: int = 10,
+               csv_path: str | None = None) -> DataFrame:
+    return _saved(spark, products.top_albums(*_t(spark, root, "invoice_line", "track", "album"), limit=limit), csv_path)
 
 
 def top_selling_tracks(spark: SparkSession, root: str, limit: int = 10) -> DataFrame:

@@ -127,3 +127,17 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return (spark.read.option("header", "true").option("escape", '"').option("multiLine", "true")
             .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
             .csv(path))
+
+
+def save_result(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
+    """Compute ``df`` once, save it as one CSV file at ``path`` and return the computed rows.
+
+    The rows are checkpointed to the session's checkpoint folder (shared
+    storage on a cluster) first, so that writing the file and using the
+    returned DataFrame read the same stored result instead of running the
+    analysis twice.  Partition order, and with it the order of a sorted
+    result, is kept in the file.
+    """
+    done = df.checkpoint(eager=True)
+    export_csv(spark, done, path, single_file=True)
+    return done
