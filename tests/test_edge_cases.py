@@ -61,7 +61,8 @@ def test_title_bands_and_unsold_tracks(spark):
 
 def test_duration_bands_truncate_toward_zero(spark):
     ms = {1: 59999, 2: 60000, 3: 299999, 4: 300000, 5: None, 6: -1500, 7: 0}
-    track = table(spark, "track", [{"track_id": i, "milliseconds": m, "unit_price": money("0.99")} for i, m in ms.items()])
+    track = table(spark, "track",
+                  [{"track_id": i, "milliseconds": m, "unit_price": money("0.99")} for i, m in ms.items()])
     got = {r.track_id: (r.track_length_seconds, r.lenth_category) for r in products.track_seconds(track).collect()}
     assert got[1] == (59, "Less than 1 minute")
     assert got[2] == (60, "Between 1 and 2 minutes")

@@ -79,7 +79,8 @@ def least_frequent_customers_tied(spark: SparkSession, root: str) -> DataFrame:
 
 def most_active_customers(spark: SparkSession, root: str,
                           csv_path: str | None = None) -> DataFrame:
-    return _saved(spark, customers.most_active_customers(*_t(spark, root, "invoice_line", "invoice", "buyer")), csv_path)
+    result = customers.most_active_customers(*_t(spark, root, "invoice_line", "invoice", "buyer"))
+    return _saved(spark, result, csv_path)
 
 
 def customer_lifetime(spark: SparkSession, root: str,
@@ -226,7 +227,8 @@ def invoice_size_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def title_length_sales(spark: SparkSession, root: str, bounds: Sequence[int] = DEFAULT_TITLE_BOUNDS,
                        csv_path: str | None = None) -> DataFrame:
-    return _saved(spark, products.title_length_sales(*_t(spark, root, "invoice_line", "track"), bounds=bounds), csv_path)
+    result = products.title_length_sales(*_t(spark, root, "invoice_line", "track"), bounds=bounds)
+    return _saved(spark, result, csv_path)
 
 
 def track_length_band(spark: SparkSession, root: str, bounds: Sequence[int] = DEFAULT_TITLE_BOUNDS) -> DataFrame:
@@ -252,7 +254,8 @@ def title_word_matches(spark: SparkSession, root: str, min_count: int = 25) -> D
 
 def title_keyword_sales(spark: SparkSession, root: str, min_count: int = 25,
                         csv_path: str | None = None) -> DataFrame:
-    return _saved(spark, products.title_keyword_sales(*_t(spark, root, "track", "invoice_line"), min_count=min_count), csv_path)
+    result = products.title_keyword_sales(*_t(spark, root, "track", "invoice_line"), min_count=min_count)
+    return _saved(spark, result, csv_path)
 
 
 def genre_revenue_share(spark: SparkSession, root: str,

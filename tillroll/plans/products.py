@@ -191,7 +191,8 @@ def genre_monthly_trend(invoice_line: DataFrame, invoice: DataFrame, track: Data
         F.sum(line_revenue()).alias("_rev"))
     per_genre = (per_track.join(track.select("track_id", "genre_id"), "track_id")
                  .join(genre.select("genre_id", F.col("name").alias("genre_name")), "genre_id")
-                 .groupBy("genre_name", "invoice_month").agg(F.sum("_rev").cast("decimal(38,2)").alias("genre_revenue")))
+                 .groupBy("genre_name", "invoice_month")
+                 .agg(F.sum("_rev").cast("decimal(38,2)").alias("genre_revenue")))
     w = Window.partitionBy("genre_name").orderBy("invoice_month")
     return per_genre.withColumn("prev_month_diff",
                                 (F.col("genre_revenue") - F.lag("genre_revenue").over(w)).cast("decimal(38,2)"))
@@ -206,7 +207,8 @@ def country_genre_revenue_share(invoice_line: DataFrame, invoice: DataFrame, tra
     totals = per_track.groupBy("billing_country").agg(F.sum("_rev").alias("_country"))
     per_genre = (per_track.join(track.select("track_id", "genre_id"), "track_id")
                  .join(genre.select("genre_id", F.col("name").alias("genre_name")), "genre_id")
-                 .groupBy("billing_country", "genre_name").agg(F.sum("_rev").cast("decimal(38,2)").alias("genre_revenue")))
+                 .groupBy("billing_country", "genre_name")
+                 .agg(F.sum("_rev").cast("decimal(38,2)").alias("genre_revenue")))
     out = per_genre.join(totals, "billing_country")
     return out.select("billing_country", "genre_name", "genre_revenue",
                       percent(F.col("genre_revenue"), F.col("_country"), 2, scale=2).alias("percentage_of_country"))

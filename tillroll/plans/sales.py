@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import (day_start, line_revenue, month_label, month_start, weekday_label,
                                         year_label, year_start)
-from tillroll.functions.numeric import exact_mean, percent, round_ratio
+from tillroll.functions.numeric import exact_mean, round_ratio
 from tillroll.operators.shares import share_of_grouped_total
 
 
