@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.ranking import dense_rank_global
+from tillroll.operators.ranking import dense_rank_global, ntile_global, row_number_global
 from tillroll.operators.sequences import with_previous
 
 SEQ_SCHEMA = T.StructType([
@@ -57,3 +57,18 @@ def test_global_dense_rank_equals_plain_window(spark, seed, descending):
     want = df.withColumn("r", F.when(F.col("score").isNotNull(),
                                      F.dense_rank().over(Window.orderBy(F.col("score").isNull(), order))))
     assert sorted(got.select("id", "score", "r").collect()) == sorted(want.select("id", "score", "r").collect())
+
+
+@pytest.mark.parametrize("tiles", [5, 7])
+@pytest.mark.parametrize("seed", [6, 7])
+def test_global_row_number_and_ntile_equal_plain_windows(spark, seed, tiles):
+    rng = random.Random(seed)
+    # A third of the rows share one score, as with buyers who bought once.
+    values = [(i, 1 if rng.random() < 0.34 else rng.randint(0, 50)) for i in range(1, rng.randint(900, 1300))]
+    df = spark.createDataFrame(values, "id long, score long")
+    order = [F.col("score").desc(), F.col("id").asc()]
+    got = ntile_global(row_number_global(df, order, "pos", partitions=6), order, tiles, "tile")
+    w = Window.orderBy(*order)
+    want = df.withColumn("pos", F.row_number().over(w)).withColumn("tile", F.ntile(tiles).over(w))
+    cols = ["id", "score", "pos", "tile"]
+    assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())

@@ -137,6 +137,10 @@ def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
     return customers.cohort_retention(*_t(spark, root, "invoice", "buyer"))
 
 
+def customer_rfm_segments(spark: SparkSession, root: str, tiles: int = 5) -> DataFrame:
+    return customers.customer_rfm_segments(*_t(spark, root, "invoice", "buyer"), tiles=tiles)
+
+
 def support_rep_revenue(spark: SparkSession, root: str) -> DataFrame:
     return customers.support_rep_revenue(*_t(spark, root, "buyer", "invoice"))
 

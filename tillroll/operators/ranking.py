@@ -57,3 +57,50 @@ def dense_rank_global(df: DataFrame, value: str, rank_col: str, *, descending: b
     ranked = (local.join(F.broadcast(offsets), "_bucket")
               .select("_v", (F.col("_offset") + F.col("_local")).cast("bigint").alias(rank_col)))
     return df.join(ranked, df[value] == ranked["_v"], "left").drop("_v")
+
+
+def row_number_global(df: DataFrame, order_by: Sequence[Column], rank_col: str, *,
+                      partitions: int | None = None, total_col: str | None = None) -> DataFrame:
+    """Add the 1-based position of each row in a total order, without a one-task window.
+
+    ``order_by`` must be a total order (end it with a unique column).  The
+    rows are range-partitioned on the whole order, so a value shared by a
+    third of all rows is still spread over many tasks, sorted within each
+    partition, and numbered there; each partition's offset is the number of
+    rows in earlier partitions, from a table of one row per partition.  With
+    ``total_col`` the number of all rows is added too, from the same table.
+    ``partitions`` defaults to the session's ``spark.sql.shuffle.partitions``.
+    """
+    if partitions is None:
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    mask = (1 << 33) - 1
+    ranged = (df.repartitionByRange(partitions, *order_by).sortWithinPartitions(*order_by)
+              # The id holds the partition index above bit 33 and the position below it.
+              .withColumn("_id", F.monotonically_increasing_id())
+              .withColumn("_part", F.shiftright(F.col("_id"), 33))
+              .withColumn("_local", F.col("_id").bitwiseAND(F.lit(mask)) + 1))
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),
+                           F.sum("_n").over(Window.partitionBy()).cast("bigint").alias("_total"))
+    out = (ranged.join(F.broadcast(offsets), "_part")
+           .withColumn(rank_col, (F.col("_offset") + F.col("_local")).cast("bigint")))
+    if total_col:
+        out = out.withColumnRenamed("_total", total_col)
+    return out.drop("_id", "_part", "_local", "_offset", "_total")
+
+
+def ntile_global(df: DataFrame, order_by: Sequence[Column], tiles: int, tile_col: str, *,
+                 partitions: int | None = None) -> DataFrame:
+    """Add the ``tiles``-quantile group (1 to ``tiles``) of each row in a total order, as NTILE does.
+
+    With ``n`` rows the first ``n % tiles`` groups hold one row more than the
+    others.  Positions and ``n`` come from :func:`row_number_global`.
+    """
+    numbered = row_number_global(df, order_by, "_pos", partitions=partitions, total_col="_rows")
+    q = (F.col("_rows") / tiles).cast("bigint")
+    r = F.col("_rows") % tiles
+    big = r * (q + 1)
+    tile = F.when(F.col("_pos") <= big, ((F.col("_pos") - 1) / (q + 1)).cast("bigint") + 1).otherwise(
+        r + ((F.col("_pos") - big - 1) / q).cast("bigint") + 1)
+    return numbered.withColumn(tile_col, tile.cast("int")).drop("_pos", "_rows")

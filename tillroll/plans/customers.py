@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.columns import (display_name, interval_json, line_revenue, micros_between,
                                         month_label, year_label)
 from tillroll.functions.numeric import exact_mean, percent
-from tillroll.operators.ranking import dense_rank_global, top_k, top_levels
+from tillroll.operators.ranking import dense_rank_global, ntile_global, top_k, top_levels
 from tillroll.operators.sequences import with_previous
 from tillroll.operators.shares import share_of_grouped_total
 
@@ -338,3 +338,32 @@ def support_rep_revenue(buyer: DataFrame, invoice: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("buyers"), F.sum("_n").cast("bigint").alias("number_of_invoices"),
         F.sum("_rev").cast("decimal(20,2)").alias("revenue"))
     return share_of_grouped_total(grouped, "revenue", "percentage_of_revenue", 2, 2)
+
+
+def customer_rfm_segments(invoice: DataFrame, buyer: DataFrame, tiles: int = 5) -> DataFrame:
+    """Recency, frequency and spend of every purchasing buyer, each scored 1 to ``tiles`` by NTILE.
+
+    Invoices count when their buyer exists.  ``recency_days`` is the number of
+    calendar days from the buyer's last invoice to the latest invoice of the
+    store; ``frequency`` counts invoices; ``monetary`` sums totals.  Scores
+    are quantile groups in a total order that breaks ties by customer id:
+    the most recent, most frequent and highest-spending buyers score
+    ``tiles``.  ``rfm_segment`` joins the three scores as text, e.g. "545".
+    Each score is an exact global NTILE computed without a one-task window.
+    """
+    per = (invoice.join(buyer.select("customer_id"), "customer_id", "left_semi")
+           .groupBy("customer_id").agg(F.max("invoice_date").alias("_last"),
+                                       F.count(F.lit(1)).alias("frequency"),
+                                       F.sum("total").alias("monetary")))
+    latest = per.agg(F.max("_last").alias("_store_last"))
+    per = (per.crossJoin(F.broadcast(latest))
+           .withColumn("recency_days", F.datediff(F.to_date("_store_last"), F.to_date("_last")))
+           .drop("_last", "_store_last"))
+    scored = ntile_global(per, [F.col("recency_days").desc(), F.col("customer_id").asc()], tiles, "recency_score")
+    scored = ntile_global(scored, [F.col("frequency").asc(), F.col("customer_id").asc()], tiles, "frequency_score")
+    scored = ntile_global(scored, [F.col("monetary").asc(), F.col("customer_id").asc()], tiles, "monetary_score")
+    segment = F.concat_ws("", *[F.col(c).cast("string") for c in ("recency_score", "frequency_score",
+                                                                   "monetary_score")])
+    return (scored.join(buyer_names(buyer), "customer_id")
+            .select("customer_id", "customer_name", "recency_days", "frequency", "monetary", "recency_score",
+                    "frequency_score", "monetary_score", segment.alias("rfm_segment")))
