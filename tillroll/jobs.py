@@ -311,6 +311,10 @@ def artist_revenue_share(spark: SparkSession, root: str) -> DataFrame:
     return products.artist_revenue_share(*_t(spark, root, "invoice_line", "track", "album"))
 
 
+def composer_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return products.composer_revenue(*_t(spark, root, "invoice_line", "track"))
+
+
 def promotion_discount_by_genre(spark: SparkSession, root: str) -> DataFrame:
     return products.promotion_discount_by_genre(*_t(spark, root, "invoice_line", "track", "genre"))
 

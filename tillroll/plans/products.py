@@ -272,3 +272,19 @@ def promotion_discount_by_genre(invoice_line: DataFrame, track: DataFrame, genre
         F.sum(list_rev).cast("decimal(38,2)").alias("list_revenue"),
         F.sum(paid_rev).cast("decimal(38,2)").alias("paid_revenue"))
     return out.withColumn("discount", (F.col("list_revenue") - F.col("paid_revenue")).cast("decimal(38,2)"))
+
+
+def composer_revenue(invoice_line: DataFrame, track: DataFrame) -> DataFrame:
+    """Per composer as stored: sold tracks, units, line revenue and its share of all line revenue.
+
+    Lines count for a composer when their track exists; tracks without a
+    composer form the NULL group.  The denominator is the revenue of every
+    line.  Lines are reduced per track before the join.
+    """
+    per_track = sales_per_track(invoice_line)
+    grouped = (per_track.join(track.select("track_id", "composer"), "track_id")
+               .groupBy("composer").agg(F.count(F.lit(1)).alias("tracks_sold"),
+                                        F.sum("units").cast("bigint").alias("units_sold"),
+                                        F.sum("revenue").cast("decimal(38,2)").alias("composer_revenue")))
+    total = per_track.agg(F.sum("revenue").alias("_all"))
+    return with_share(grouped, "composer_revenue", total, "_all", "percentage_of_total", 2, 2)
