@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.operators.ranking import dense_rank_global, ntile_global, row_number_global
+from tillroll.operators.ranking import dense_rank_global, ntile_global, row_number_global, top_levels
 from tillroll.operators.sequences import with_previous
 
 SEQ_SCHEMA = T.StructType([
@@ -72,3 +72,21 @@ def test_global_row_number_and_ntile_equal_plain_windows(spark, seed, tiles):
     want = df.withColumn("pos", F.row_number().over(w)).withColumn("tile", F.ntile(tiles).over(w))
     cols = ["id", "score", "pos", "tile"]
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
+
+
+@pytest.mark.parametrize("descending", [True, False])
+@pytest.mark.parametrize("grouped", [True, False])
+def test_top_levels_equal_plain_window(spark, grouped, descending):
+    rng = random.Random(8)
+    # A third of the rows share the best value, as when many buyers tie for the fewest invoices.
+    best = 100 if descending else 0
+    rows = [(i, rng.randint(1, 4), best if rng.random() < 0.34 else rng.choice([None, *range(1, 60)]))
+            for i in range(1, 1500)]
+    df = spark.createDataFrame(rows, "id long, grp long, score long")
+    groups = ["grp"] if grouped else []
+    got = top_levels(df, groups, "score", 3, "level", descending=descending)
+    order = F.col("score").desc() if descending else F.col("score").asc()
+    want = (df.withColumn("level", F.dense_rank().over(Window.partitionBy(*groups).orderBy(order)))
+            .filter(F.col("level") <= 3))
+    cols = ["id", "grp", "score", "level"]
+    assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())

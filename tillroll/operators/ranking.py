@@ -8,17 +8,27 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def top_levels(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column],
-               top_n: int, rank_col: str) -> DataFrame:
-    """Rows whose dense rank within ``partition_by`` is at most ``top_n``; ties are kept.
-
-    The filter right after the rank lets Spark plan a ``WindowGroupLimit`` that
-    cuts each group to its top levels before the shuffle, so a hot group costs
-    no more exchange than a small one.
+def top_levels(df: DataFrame, partition_by: Sequence[str], value: str, top_n: int, rank_col: str, *,
+               descending: bool = True) -> DataFrame:
+    """Rows whose ``value`` is among the ``top_n`` best distinct values of their group; ties are kept.
+
+    ``rank_col`` is the dense rank of the row's value within ``partition_by``.
+    Only the distinct values of each group are ranked, and the filter right
+    after the rank lets Spark plan a ``WindowGroupLimit`` that keeps a few
+    values per group in each task before the shuffle.  The rows are then
+    joined to that small table of kept levels, so a level shared by a third
+    of all rows is spread over as many tasks as the rows themselves instead
+    of passing through the one task that ranks its group.
     """
-    window = Window.partitionBy(*partition_by).orderBy(*order_by)
-    ranked = df.withColumn("_rank", F.dense_rank().over(window))
-    return ranked.filter(F.col("_rank") <= top_n).withColumn(rank_col, F.col("_rank").cast("bigint")).drop("_rank")
+    keys = ["_key%d" % i for i in range(len(partition_by))]
+    levels = df.select(*[F.col(c).alias(k) for c, k in zip(partition_by, keys)], F.col(value).alias("_level"))
+    window = Window.partitionBy(*keys).orderBy(F.col("_level").desc() if descending else F.col("_level").asc())
+    kept = (levels.distinct().withColumn("_rank", F.dense_rank().over(window))
+            .filter(F.col("_rank") <= top_n)
+            .withColumn(rank_col, F.col("_rank").cast("bigint")).drop("_rank"))
+    cond = [df[c].eqNullSafe(kept[k]) for c, k in zip(partition_by, keys)]
+    cond.append(df[value].eqNullSafe(kept["_level"]))
+    return df.join(kept, cond).drop(*keys, "_level")
 
 
 def top_k(df: DataFrame, order_by: Sequence[Column], k: int) -> DataFrame:

@@ -34,7 +34,7 @@ def _top_spenders(invoice: DataFrame, buyer: DataFrame, label, period_col: str,
     spend = (invoice.groupBy("customer_id", label("invoice_date").alias(period_col))
              .agg(F.sum("total").alias("total_spendings")))
     named = spend.join(buyer_names(buyer, "customer"), "customer_id")
-    ranked = top_levels(named, [period_col], [F.col("total_spendings").desc()], top_n, rank_col)
+    ranked = top_levels(named, [period_col], "total_spendings", top_n, rank_col)
     return ranked.select("customer_id", "customer", period_col, "total_spendings", rank_col)
 
 
@@ -94,7 +94,7 @@ def top_average_invoice(invoice: DataFrame, buyer: DataFrame, top_n: int = 5) ->
     per = invoice.groupBy("customer_id").agg(F.sum("total").alias("_sum"), F.count(F.lit(1)).alias("_n"))
     named = (per.join(buyer_names(buyer, "customer"), "customer_id")
              .withColumn("total_avg", exact_mean(F.col("_sum"), F.col("_n"), 3, scale=2)))
-    ranked = top_levels(named, [], [F.col("total_avg").desc()], top_n, "customer_rank")
+    ranked = top_levels(named, [], "total_avg", top_n, "customer_rank")
     return (ranked.orderBy(F.col("total_avg").desc(), "customer_id")
             .select("customer_id", "customer", "total_avg", "customer_rank"))
 
@@ -154,7 +154,8 @@ def least_frequent_customer(invoice: DataFrame, buyer: DataFrame, limit: int = 1
 
 def least_frequent_customers_tied(invoice: DataFrame, buyer: DataFrame) -> DataFrame:
     """All buyers tied for the fewest invoices."""
-    ranked = top_levels(_invoice_counts(invoice, buyer), [], [F.col("number_of_purchases").asc()], 1, "_r")
+    ranked = top_levels(_invoice_counts(invoice, buyer), [], "number_of_purchases", 1, "_r",
+                        descending=False)
     return ranked.select("customer_id", "least_frequent_customer", "number_of_purchases")
 
 

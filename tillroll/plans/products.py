@@ -152,7 +152,7 @@ def track_rank_in_genre(invoice_line: DataFrame, track: DataFrame, top_n: int =
     """Tracks in the top ``top_n`` unit levels of their genre id, ties kept."""
     sold = (sales_per_track(invoice_line).select("track_id", F.col("units").alias("units_sold"))
             .join(track.filter(F.col("genre_id").isNotNull()).select("track_id", "genre_id"), "track_id"))
-    ranked = top_levels(sold, ["genre_id"], [F.col("units_sold").desc()], top_n, "track_rank")
+    ranked = top_levels(sold, ["genre_id"], "units_sold", top_n, "track_rank")
     return ranked.select("genre_id", "track_id", "units_sold", "track_rank")
 
 
@@ -179,7 +179,7 @@ def top_genres_per_country(invoice_line: DataFrame, invoice: DataFrame, track: D
                  .join(genre.select("genre_id", F.col("name").alias("genre_name")), "genre_id")
                  .groupBy("billing_country", "genre_id", "genre_name")
                  .agg(F.sum("_rev").cast("decimal(38,2)").alias("genre_revenue")))
-    ranked = top_levels(per_genre, ["billing_country"], [F.col("genre_revenue").desc()], top_n, "genre_rank")
+    ranked = top_levels(per_genre, ["billing_country"], "genre_revenue", top_n, "genre_rank")
     return ranked.select("billing_country", "genre_id", "genre_name", "genre_revenue", "genre_rank")
 
 
