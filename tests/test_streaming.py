@@ -71,3 +71,5 @@ def test_running_monthly_revenue_counts_each_row_once(spark, scratch_dir):
     got = {r["month"]: (r["total_spendings"], r["number_of_invoices"])
            for r in aggregates.current_result(spark, result, ["month"]).collect()}
     assert got == {"2024-01": (Decimal("3.00"), 3), "2024-02": (Decimal("3.00"), 3)}
+    saved = aggregates.save_current_result(spark, result, ["month"], str(scratch_dir / "current"))
+    assert {r["month"]: (r["total_spendings"], r["number_of_invoices"]) for r in saved.collect()} == got

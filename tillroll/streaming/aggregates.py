@@ -50,6 +50,17 @@ def current_result(spark: SparkSession, result_dir: str, keys: Sequence[str]) ->
     return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
 
 
+def save_current_result(spark: SparkSession, result_dir: str, keys: Sequence[str], table_path: str) -> DataFrame:
+    """Write the current result as a Parquet table at ``table_path`` (which must not exist) and return it.
+
+    Readers can then use the table instead of re-deriving the newest row of
+    every group from all update batches; the update folders are left as they
+    are, since the running job appends to them.
+    """
+    current_result(spark, result_dir, keys).write.mode("errorifexists").parquet(table_path)
+    return spark.read.parquet(table_path)
+
+
 def monthly_revenue(spark: SparkSession, source_dir: str, result_dir: str, checkpoint_dir: str,
                     max_files_per_trigger: int | None = None) -> None:
     """Running revenue and invoice count per month of ``invoice_date``."""
@@ -98,4 +109,4 @@ def new_run_dir(root: str, name: str) -> str:
 
 
 __all__ = ["monthly_revenue", "daily_country_revenue", "track_units", "customer_totals", "current_result",
-           "run_aggregate", "new_run_dir"]
+           "save_current_result", "run_aggregate", "new_run_dir"]
