@@ -96,3 +96,8 @@ def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
         joined *= _JOIN
         joined += words[i : len(words) - size + 1 + i]
     return mixed(joined)
+
+
+def by_rows(column: pa.Array, rows: int = 500) -> list[pa.Array]:
+    """The column in pieces, so that arrays as long as its bytes stay small."""
+    return [column.slice(at, rows) for at in range(0, len(column), rows)]
