@@ -190,6 +190,18 @@ def test_title_keywords_two_definitions_of_a_word(spark):
     assert matches == {1, 2, 4, 5}
 
 
+def test_title_words_of_any_script_and_own_stop_list(spark):
+    # Titles made up for the test; a capital I with a dot turns into two characters when lower-cased.
+    names = {1: "İstanbul Love", 2: "I Love/i", 3: "Love's i'm", 4: "the Été 2", 5: None, 6: "I  (I)", 7: "Étéi"}
+    track = table(spark, "track", [{"track_id": i, "name": n, "unit_price": money("0.99")} for i, n in names.items()])
+    words = {r.words_in_tracks: r.words_counted for r in products.title_vocabulary_counts(track, min_count=1).collect()}
+    assert words == {"istanbul": 1, "love": 2, "i": 4, "loves": 1, "im": 1, "t": 1, "ti": 1}
+    pairs = {tuple(r) for r in products.title_word_matches(track, min_count=1).collect()}
+    assert pairs == {("love", 1), ("love", 2), ("i", 2), ("i", 6)}
+    own = {r.words_in_tracks for r in products.title_vocabulary_counts(track, min_count=1, stop_words=["", "i", "love"]).collect()}
+    assert own == {"istanbul", "loves", "im", "the", "t", "2", "ti"}
+
+
 def test_invoices_in_period_includes_last_day(spark):
     rows = [(1, "2023-01-01 00:00:00", "1.00", "X"), (1, "2023-12-31 23:59:59", "1.00", "X"),
             (1, "2024-01-01 00:00:00", "1.00", "X"), (1, "2022-12-31 23:59:59", "1.00", "X")]

@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll import jobs
 from tillroll.operators.ranking import dense_rank_global, ntile_global, row_number_global, top_levels
 from tillroll.operators.sequences import with_previous
 
@@ -52,7 +53,7 @@ def test_global_dense_rank_equals_plain_window(spark, seed, descending):
     rng = random.Random(seed)
     values = [(i, rng.choice([None, *range(rng.randint(1, 200))])) for i in range(1500)]
     df = spark.createDataFrame(values, "id long, score long")
-    got = dense_rank_global(df, "score", "r", descending=descending, buckets=8)
+    got = dense_rank_global(df, "score", "r", descending=descending, partitions=8)
     order = F.col("score").desc() if descending else F.col("score").asc()
     want = df.withColumn("r", F.when(F.col("score").isNotNull(),
                                      F.dense_rank().over(Window.orderBy(F.col("score").isNull(), order))))
@@ -90,3 +91,45 @@ def test_top_levels_equal_plain_window(spark, grouped, descending):
             .filter(F.col("level") <= 3))
     cols = ["id", "grp", "score", "level"]
     assert sorted(got.select(cols).collect()) == sorted(want.select(cols).collect())
+
+
+def test_global_positions_of_many_rows_are_each_taken_once(spark):
+    n = 1_000_000
+    df = spark.range(0, n, 1, 7).select("id", F.pmod(F.xxhash64("id"), F.lit(1000)).alias("value"))
+    got = row_number_global(df, [F.col("value"), F.col("id")], "r", partitions=50)
+    assert tuple(got.agg(F.count("*"), F.count_distinct("r"), F.min("r"), F.max("r")).first()) == (n, n, 1, n)
+    ranked = dense_rank_global(df.withColumn("value", F.xxhash64("id")), "value", "r", descending=True, partitions=50)
+    assert tuple(ranked.agg(F.count_distinct("r"), F.min("r"), F.max("r")).first()) == (n, 1, n)
+
+
+def test_rfm_scores_equal_plain_ntile(spark, data_dir):
+    root = str(data_dir / "sf0.1")
+    got = jobs.customer_rfm_segments(spark, root).select("customer_id", "recency_days", "frequency", "monetary", "recency_score",
+                                                         "frequency_score", "monetary_score")
+
+    def tile(*order):
+        return F.ntile(5).over(Window.orderBy(*order, "customer_id"))
+
+    plain = got.select("customer_id", tile(F.desc("recency_days")).alias("r"), tile("frequency").alias("f"), tile("monetary").alias("m"))
+    wrong = got.join(plain, "customer_id").where("r <> recency_score or f <> frequency_score or m <> monetary_score")
+    assert got.count() > 10_000 and wrong.count() == 0
+
+
+def _join_inputs(df):
+    """What the joins of the optimized plan that read buyers take in besides them, as plan text."""
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+@pytest.mark.parametrize("name", ["dormant_buyers", "cohort_retention", "new_vs_returning_revenue", "mean_lines_per_invoice"])
+def test_invoices_are_reduced_before_they_meet_buyers(spark, data_dir, name):
+    plan = _join_inputs(getattr(jobs, name)(spark, str(data_dir / "sf0.001"))).splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in plan]
+    for i, line in enumerate(plan):
+        if "parquet" not in line or "first_name" in line or "recorded_at" not in line and "invoice_date" not in line:
+            continue
+        above = []
+        for j in range(i, -1, -1):
+            if not above or depth[j] < above[-1][0]:
+                above.append((depth[j], plan[j]))
+        kinds = [text for _, text in above if "Join" in text or "Aggregate" in text]
+        assert not kinds or "Aggregate" in kinds[0] or "invoice_id" in kinds[0]

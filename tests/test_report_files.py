@@ -16,12 +16,20 @@ REPORTS = ["country_order_value", "country_yoy_growth", "customer_lifetime", "du
            "top_albums", "top_average_invoice", "weekday_invoice_share"]
 
 
+# These have a row for every buyer or purchase and are saved as a folder of files.
+GROWING = {"customer_lifetime", "most_active_customers", "purchase_cadence", "purchase_gaps"}
+
+
 @pytest.mark.parametrize("name", REPORTS)
 def test_saved_file_matches_returned_rows(spark, data_dir, scratch_dir, name):
     path = scratch_dir / f"{name}.csv"
     result = getattr(jobs, name)(spark, str(data_dir / "sf0.001"), csv_path=str(path))
-    with path.open(encoding="utf-8", newline="") as f:
-        rows = list(csv.reader(f))
-    assert rows[0] == result.columns
+    assert path.is_dir() == (name in GROWING)
+    rows = []
+    for part in sorted(path.glob("part-*")) if path.is_dir() else [path]:
+        with part.open(encoding="utf-8", newline="") as f:
+            header, *own = csv.reader(f)
+        assert header == result.columns
+        rows += own
     expected = [["" if v is None else v for v in r] for r in as_text(result).collect()]
-    assert rows[1:] == expected
+    assert rows == expected

@@ -36,6 +36,19 @@ def test_invoice_ingest_survives_restart_and_drops_a_repeated_delivery(spark, sc
     assert rows[2]["invoice_date"] == dt.datetime(2023, 10, 1)
 
 
+def test_invoice_ingest_takes_a_file_that_lands_late(spark, scratch_dir):
+    landing, store, ckpt = (str(scratch_dir / d) for d in ("landing", "store", "ckpt"))
+    _land(spark, [_invoice(i, 10, "2024-01-20", "2024-01-20 08:00:00", "1.00") for i in (1, 2, 3)], "invoice", landing)
+    ingest.ingest(spark, landing, "invoice", store, ckpt)
+    late = [_invoice(i, 11, "2024-01-10", "2024-01-10 08:00:00", "1.00") for i in (4, 5, 6)]
+    for _ in range(2):
+        _land(spark, late, "invoice", landing)
+        ingest.ingest(spark, landing, "invoice", store, ckpt)
+    # A run that lost its progress reads everything again.
+    ingest.ingest(spark, landing, "invoice", store, ckpt + "-new")
+    assert sorted(r["invoice_id"] for r in ingest.read_store(spark, store, "invoice").collect()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_line_ingest_keeps_identical_lines(spark, scratch_dir):
     landing, store, ckpt = (str(scratch_dir / d) for d in ("landing", "store", "ckpt"))
     line = {"invoice_id": 1, "track_id": 7, "unit_price": Decimal("0.99"), "quantity": 1}
@@ -54,7 +67,7 @@ def test_running_customer_totals_take_late_rows(spark, scratch_dir):
     _land(spark, [_invoice(2, 10, "2023-12-24", "2024-03-02 00:00:00", "2.25")], "invoice", landing)
     aggregates.customer_totals(spark, landing, result, ckpt)
     aggregates.customer_totals(spark, landing, result, ckpt)
-    [row] = aggregates.current_result(spark, result, ["customer_id"]).collect()
+    [row] = aggregates.current_result(spark, result).collect()
     assert row["first_invoice"] == dt.datetime(2023, 12, 24)
     assert row["last_invoice"] == dt.datetime(2024, 3, 1)
     assert row["number_of_invoices"] == 2
@@ -69,7 +82,19 @@ def test_running_monthly_revenue_counts_each_row_once(spark, scratch_dir):
     _land(spark, rows[3:], "invoice", landing)
     aggregates.monthly_revenue(spark, landing, result, ckpt)
     got = {r["month"]: (r["total_spendings"], r["number_of_invoices"])
-           for r in aggregates.current_result(spark, result, ["month"]).collect()}
+           for r in aggregates.current_result(spark, result).collect()}
     assert got == {"2024-01": (Decimal("3.00"), 3), "2024-02": (Decimal("3.00"), 3)}
-    saved = aggregates.save_current_result(spark, result, ["month"], str(scratch_dir / "current"))
+    saved = aggregates.save_current_result(spark, result, str(scratch_dir / "current"))
     assert {r["month"]: (r["total_spendings"], r["number_of_invoices"]) for r in saved.collect()} == got
+
+
+def test_reading_the_running_result_takes_one_finished_batch(spark, scratch_dir):
+    landing, result, ckpt = (str(scratch_dir / d) for d in ("landing", "result", "ckpt"))
+    for i in range(1, 5):
+        _land(spark, [_invoice(i, i % 2, "2024-03-01", "2024-03-01 00:05:00", "1.00")], "invoice", landing)
+        aggregates.customer_totals(spark, landing, result, ckpt)
+    # What an interrupted later batch left behind does not count.
+    (scratch_dir / "result" / "batch=99" / "attempt=x").mkdir(parents=True)
+    now = aggregates.current_result(spark, result)
+    assert {r["customer_id"]: r["number_of_invoices"] for r in now.collect()} == {0: 2, 1: 2}
+    assert len({f.rsplit("/", 1)[0] for f in now.inputFiles()}) == 1

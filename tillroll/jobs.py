@@ -1,10 +1,10 @@
 """Jobs: each reads the store tables it needs from a folder and runs one analysis.
 
 Every job takes ``(spark, root)`` plus the analysis parameters with their
-defaults, where ``root`` holds one ``<table>.parquet`` per store table.  The
-result is a lazy DataFrame; nothing is collected.  The report-style analyses
-also take ``csv_path``: given one, the result is computed once, saved there as
-a single CSV file (in the result's order) and returned.
+defaults, where ``root`` holds one ``<table>.parquet`` per store table.
+Nothing is collected.  The report-style analyses also take ``csv_path``: given
+one, the result is computed once, saved there as CSV (one file in the result's
+order, or a folder of files where the result grows with the store) and returned.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.columns import DEFAULT_TITLE_BOUNDS
+from tillroll.operators.keywords import STOP_WORDS
 from tillroll.plans import approx, customers, products, quality, sales
 from tillroll.sources.csv_export import save_result
 from tillroll.sources.schemas import TABLE_NAMES
@@ -25,9 +26,13 @@ def _t(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 
 
-def _saved(spark: SparkSession, result: DataFrame, csv_path: str | None) -> DataFrame:
-    """The result, saved first as one CSV file at ``csv_path`` when one is given."""
-    return save_result(spark, result, csv_path) if csv_path else result
+def _saved(spark: SparkSession, result: DataFrame, csv_path: str | None, *, grows: bool = False) -> DataFrame:
+    """The result, saved first as CSV at ``csv_path`` when one is given.
+
+    A result that has a row for every buyer or purchase ``grows`` with the store:
+    it becomes a folder of files written in parallel, any other one a single file.
+    """
+    return save_result(spark, result, csv_path, single_file=not grows) if csv_path else result
 
 
 # Customers -------------------------------------------------------------------
@@ -43,7 +48,7 @@ def yearly_top_customers(spark: SparkSession, root: str, top_n: int = 3) -> Data
 
 def purchase_gaps(spark: SparkSession, root: str,
                   csv_path: str | None = None) -> DataFrame:
-    return _saved(spark, customers.purchase_gaps(*_t(spark, root, "invoice", "buyer")), csv_path)
+    return _saved(spark, customers.purchase_gaps(*_t(spark, root, "invoice", "buyer")), csv_path, grows=True)
 
 
 def purchase_gap_text(spark: SparkSession, root: str) -> DataFrame:
@@ -80,17 +85,17 @@ def least_frequent_customers_tied(spark: SparkSession, root: str) -> DataFrame:
 def most_active_customers(spark: SparkSession, root: str,
                           csv_path: str | None = None) -> DataFrame:
     result = customers.most_active_customers(*_t(spark, root, "invoice_line", "invoice", "buyer"))
-    return _saved(spark, result, csv_path)
+    return _saved(spark, result, csv_path, grows=True)
 
 
 def customer_lifetime(spark: SparkSession, root: str,
                       csv_path: str | None = None) -> DataFrame:
-    return _saved(spark, customers.customer_lifetime(*_t(spark, root, "invoice", "buyer")), csv_path)
+    return _saved(spark, customers.customer_lifetime(*_t(spark, root, "invoice", "buyer")), csv_path, grows=True)
 
 
 def purchase_cadence(spark: SparkSession, root: str,
                      csv_path: str | None = None) -> DataFrame:
-    return _saved(spark, customers.purchase_cadence(*_t(spark, root, "invoice", "buyer")), csv_path)
+    return _saved(spark, customers.purchase_cadence(*_t(spark, root, "invoice", "buyer")), csv_path, grows=True)
 
 
 def purchase_cadence_full_count(spark: SparkSession, root: str) -> DataFrame:
@@ -248,17 +253,20 @@ def duration_histogram(spark: SparkSession, root: str,
     return _saved(spark, products.duration_histogram(*_t(spark, root, "track")), csv_path)
 
 
-def title_vocabulary(spark: SparkSession, root: str, min_count: int = 25) -> DataFrame:
-    return products.title_vocabulary_counts(*_t(spark, root, "track"), min_count=min_count)
+def title_vocabulary(spark: SparkSession, root: str, min_count: int = 25,
+                     stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+    return products.title_vocabulary_counts(*_t(spark, root, "track"), min_count=min_count, stop_words=stop_words)
 
 
-def title_word_matches(spark: SparkSession, root: str, min_count: int = 25) -> DataFrame:
-    return products.title_word_matches(*_t(spark, root, "track"), min_count=min_count)
+def title_word_matches(spark: SparkSession, root: str, min_count: int = 25,
+                       stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
+    return products.title_word_matches(*_t(spark, root, "track"), min_count=min_count, stop_words=stop_words)
 
 
-def title_keyword_sales(spark: SparkSession, root: str, min_count: int = 25,
+def title_keyword_sales(spark: SparkSession, root: str, min_count: int = 25, stop_words: Sequence[str] = STOP_WORDS,
                         csv_path: str | None = None) -> DataFrame:
-    result = products.title_keyword_sales(*_t(spark, root, "track", "invoice_line"), min_count=min_count)
+    result = products.title_keyword_sales(*_t(spark, root, "track", "invoice_line"), min_count=min_count,
+                                          stop_words=stop_words)
     return _saved(spark, result, csv_path)
 
 

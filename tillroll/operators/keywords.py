@@ -49,8 +49,13 @@ def title_vocabulary(track: DataFrame, min_count: int = 25,
 
 
 def title_word_runs(track: DataFrame) -> DataFrame:
-    """One row per track and distinct lower-cased word run of its title."""
-    runs = F.array_distinct(F.regexp_extract_all(F.lower(F.col("name")), F.lit(WORD_RUN_PATTERN), 0))
+    """One row per track and distinct word run of its title, lower-cased.
+
+    The title is cut before its runs are lower-cased: some letters, such as a
+    capital I with a dot, become a letter and a mark that would end the run.
+    """
+    found = F.regexp_extract_all(F.col("name"), F.lit(WORD_RUN_PATTERN), 0)
+    runs = F.array_distinct(F.transform(found, F.lower))
     return track.select("track_id", F.explode(runs).alias("word"))
 
 

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import stored
+
 
 def top_levels(df: DataFrame, partition_by: Sequence[str], value: str, top_n: int, rank_col: str, *,
                descending: bool = True) -> DataFrame:
@@ -41,32 +43,19 @@ def top_k(df: DataFrame, order_by: Sequence[Column], k: int) -> DataFrame:
 
 
 def dense_rank_global(df: DataFrame, value: str, rank_col: str, *, descending: bool,
-                      buckets: int = 64, accuracy: int = 10_000) -> DataFrame:
+                      partitions: int | None = None) -> DataFrame:
     """Add the dense rank of ``value`` over all rows, without a single-partition window.
 
     A plain ``dense_rank().over(Window.orderBy(...))`` moves every row into one
-    task.  Here the distinct values are cut into ``buckets`` ordered ranges by
-    approximate quantiles (a one-row aggregate), ranked inside each range in
-    parallel, and offset by the number of distinct values in earlier ranges
-    (a table of at most ``buckets + 1`` rows).  The quantiles only balance
-    the work; the ranks are exact whatever they are.  Rows with a NULL value
-    get a NULL rank.
+    task.  Here the rows are stored once, and the rank of a value is its
+    position among the distinct values (:func:`row_number_global`), joined
+    back to the rows.  Rows with a NULL value get a NULL rank.
     """
-    values = df.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull()).distinct()
-    fractions = [i / buckets for i in range(1, buckets)]
-    bounds = values.agg(F.percentile_approx("_v", fractions, accuracy).alias("_bounds"))
-    tagged = (values.crossJoin(F.broadcast(bounds))
-              .withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b <= F.col("_v"))))
-              .drop("_bounds"))
-    bucket_order = F.col("_bucket").desc() if descending else F.col("_bucket").asc()
-    value_order = F.col("_v").desc() if descending else F.col("_v").asc()
-    sizes = tagged.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.orderBy(bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
-    local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(value_order)))
-    ranked = (local.join(F.broadcast(offsets), "_bucket")
-              .select("_v", (F.col("_offset") + F.col("_local")).cast("bigint").alias(rank_col)))
-    return df.join(ranked, df[value] == ranked["_v"], "left").drop("_v")
+    rows = stored(df)
+    values = rows.select(F.col(value).alias("_v")).where(F.col("_v").isNotNull()).distinct()
+    order = F.col("_v").desc() if descending else F.col("_v").asc()
+    ranked = row_number_global(values, [order], rank_col, partitions=partitions)
+    return rows.join(ranked, rows[value] == ranked["_v"], "left").drop("_v")
 
 
 def row_number_global(df: DataFrame, order_by: Sequence[Column], rank_col: str, *,
@@ -75,20 +64,21 @@ def row_number_global(df: DataFrame, order_by: Sequence[Column], rank_col: str,
 
     ``order_by`` must be a total order (end it with a unique column).  The
     rows are range-partitioned on the whole order, so a value shared by a
-    third of all rows is still spread over many tasks, sorted within each
-    partition, and numbered there; each partition's offset is the number of
-    rows in earlier partitions, from a table of one row per partition.  With
-    ``total_col`` the number of all rows is added too, from the same table.
+    third of all rows is still spread over many tasks, and numbered within
+    their partition.  That result is stored before it is used: range bounds are
+    sampled, and a second run could draw others.  Each partition's offset is the
+    number of rows in earlier partitions, from a table of one row per partition.
+    With ``total_col`` the number of all rows is added too, from the same table.
     ``partitions`` defaults to the session's ``spark.sql.shuffle.partitions``.
     """
     if partitions is None:
         partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     mask = (1 << 33) - 1
-    ranged = (df.repartitionByRange(partitions, *order_by).sortWithinPartitions(*order_by)
-              # The id holds the partition index above bit 33 and the position below it.
-              .withColumn("_id", F.monotonically_increasing_id())
-              .withColumn("_part", F.shiftright(F.col("_id"), 33))
-              .withColumn("_local", F.col("_id").bitwiseAND(F.lit(mask)) + 1))
+    ranged = stored(df.repartitionByRange(partitions, *order_by).sortWithinPartitions(*order_by)
+                    # The id holds the partition index above bit 33 and the position below it.
+                    .withColumn("_id", F.monotonically_increasing_id())
+                    .withColumn("_part", F.shiftright(F.col("_id"), 33))
+                    .withColumn("_local", F.col("_id").bitwiseAND(F.lit(mask)) + 1))
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"),

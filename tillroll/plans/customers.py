@@ -17,6 +17,7 @@ from tillroll.functions.numeric import exact_mean, percent
 from tillroll.operators.ranking import dense_rank_global, ntile_global, top_k, top_levels
 from tillroll.operators.sequences import with_previous
 from tillroll.operators.shares import share_of_grouped_total
+from tillroll.session import stored
 
 
 def buyer_names(buyer: DataFrame, name_col: str = "customer_name") -> DataFrame:
@@ -24,6 +25,14 @@ def buyer_names(buyer: DataFrame, name_col: str = "customer_name") -> DataFrame:
     return buyer.select("customer_id", display_name().alias(name_col))
 
 
+def _known(buyer: DataFrame) -> DataFrame:
+    """The ids of existing buyers, to join reduced facts with.
+
+    A semi join would say the same, but Spark moves it below the aggregate, where it meets every invoice.
+    """
+    return buyer.select("customer_id").distinct()
+
+
 def buyer_display_name(buyer: DataFrame) -> DataFrame:
     """Each buyer's display name; never NULL, text kept exactly as stored."""
     return buyer_names(buyer)
@@ -238,7 +247,7 @@ def customer_value_summary(buyer: DataFrame, invoice: DataFrame, invoice_line: D
 
 def dormant_buyers(buyer: DataFrame, invoice: DataFrame) -> DataFrame:
     """Buyers who appear on no invoice."""
-    idle = buyer.join(invoice.select("customer_id"), "customer_id", "left_anti")
+    idle = buyer.join(invoice.select("customer_id").distinct(), "customer_id", "left_anti")
     return idle.select("customer_id", display_name().alias("customer_name"), "country")
 
 
@@ -265,9 +274,9 @@ def mean_lines_per_invoice(invoice_line: DataFrame, invoice: DataFrame, buyer: D
     """Per buyer, the exact mean number of lines over invoices that have lines."""
     per_invoice = invoice_line.groupBy("invoice_id").agg(F.count(F.lit(1)).alias("_lines"))
     per_customer = (per_invoice.join(invoice.select("invoice_id", "customer_id"), "invoice_id")
-                    .join(buyer.select("customer_id"), "customer_id")
                     .groupBy("customer_id").agg(F.count(F.lit(1)).alias("number_of_invoices"),
-                                                F.sum("_lines").alias("_lines")))
+                                                F.sum("_lines").alias("_lines"))
+                    .join(buyer.select("customer_id"), "customer_id"))
     return per_customer.select("customer_id", "number_of_invoices",
                                exact_mean(F.col("_lines"), F.col("number_of_invoices"), 3).alias("average_lines"))
 
@@ -282,23 +291,23 @@ def repeat_buyer_share_by_country(buyer: DataFrame, invoice: DataFrame) -> DataF
 
 
 def _first_purchases(invoice: DataFrame, buyer: DataFrame) -> DataFrame:
-    return (invoice.join(buyer.select("customer_id"), "customer_id", "left_semi")
-            .groupBy("customer_id").agg(F.min("invoice_date").alias("_first")))
+    return (invoice.groupBy("customer_id").agg(F.min("invoice_date").alias("_first"))
+            .join(_known(buyer), "customer_id"))
 
 
 def new_vs_returning_revenue(invoice: DataFrame, buyer: DataFrame) -> DataFrame:
     """Per month, revenue of buyers' first purchases against repeat purchases.
 
-    The join of invoices to each buyer's first purchase time is on the buyer
-    id; adaptive execution splits the partition of a very active buyer.
+    Invoices are added up per buyer and purchase time before they are
+    joined to the buyer's first purchase time.
     """
     first = _first_purchases(invoice, buyer)
-    inv = invoice.select("customer_id", "invoice_date", "total").join(first, "customer_id")
+    inv = invoice.groupBy("customer_id", "invoice_date").agg(F.sum("total").alias("total")).join(first, "customer_id")
     is_new = F.col("invoice_date") == F.col("_first")
     zero = F.lit(0).cast("decimal(20,2)")
     revenue = (inv.groupBy(month_label("invoice_date").alias("invoice_month"))
-               .agg(F.coalesce(F.sum(F.when(is_new, F.col("total"))), zero).alias("new_customer_revenue"),
-                    F.coalesce(F.sum(F.when(~is_new, F.col("total"))), zero).alias("returning_customer_revenue")))
+               .agg(F.coalesce(F.sum(F.when(is_new, F.col("total"))), zero).cast("decimal(20,2)").alias("new_customer_revenue"),
+                    F.coalesce(F.sum(F.when(~is_new, F.col("total"))), zero).cast("decimal(20,2)").alias("returning_customer_revenue")))
     newcomers = (first.groupBy(month_label("_first").alias("invoice_month"))
                  .agg(F.count(F.lit(1)).alias("new_customers")))
     out = revenue.join(newcomers, "invoice_month", "left")
@@ -312,8 +321,8 @@ def _month_index(ts: str) -> F.Column:
 
 def cohort_retention(invoice: DataFrame, buyer: DataFrame) -> DataFrame:
     """Share of each first-purchase-month cohort active in each later month."""
-    active = (invoice.join(buyer.select("customer_id"), "customer_id", "left_semi")
-              .select("customer_id", _month_index("invoice_date").alias("_m")).distinct())
+    active = (invoice.select("customer_id", _month_index("invoice_date").alias("_m")).distinct()
+              .join(_known(buyer), "customer_id"))
     cohorts = active.groupBy("customer_id").agg(F.min("_m").alias("_c"))
     sizes = cohorts.groupBy("_c").agg(F.count(F.lit(1)).alias("cohort_size"))
     per = (active.join(cohorts, "customer_id")
@@ -352,10 +361,10 @@ def customer_rfm_segments(invoice: DataFrame, buyer: DataFrame, tiles: int = 5)
     ``tiles``.  ``rfm_segment`` joins the three scores as text, e.g. "545".
     Each score is an exact global NTILE computed without a one-task window.
     """
-    per = (invoice.join(buyer.select("customer_id"), "customer_id", "left_semi")
-           .groupBy("customer_id").agg(F.max("invoice_date").alias("_last"),
-                                       F.count(F.lit(1)).alias("frequency"),
-                                       F.sum("total").alias("monetary")))
+    per = stored(invoice.groupBy("customer_id").agg(F.max("invoice_date").alias("_last"),
+                                                    F.count(F.lit(1)).alias("frequency"),
+                                                    F.sum("total").alias("monetary"))
+                 .join(_known(buyer), "customer_id"))
     latest = per.agg(F.max("_last").alias("_store_last"))
     per = (per.crossJoin(F.broadcast(latest))
            .withColumn("recency_days", F.datediff(F.to_date("_store_last"), F.to_date("_last")))

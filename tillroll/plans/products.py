@@ -21,7 +21,7 @@ from tillroll.operators.shares import share_of_grouped_total, with_share
 
 
 def sales_per_track(invoice_line: DataFrame) -> DataFrame:
-    """Per ``track_id`` on lines: line count, units, revenue and sum of squared line revenue."""
+    """Per ``track_id`` on lines: line count, units, revenue and sum of unit prices."""
     rev = line_revenue()
     return invoice_line.groupBy("track_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("units"),
@@ -58,19 +58,21 @@ def duration_histogram(track: DataFrame) -> DataFrame:
             .orderBy(F.col("percentage_of_total").desc(), "lenth_category"))
 
 
-def title_vocabulary_counts(track: DataFrame, min_count: int = 25) -> DataFrame:
+def title_vocabulary_counts(track: DataFrame, min_count: int = 25,
+                            stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """Cleaned title words with at least ``min_count`` occurrences over all tracks."""
-    return title_vocabulary(track, min_count, STOP_WORDS)
+    return title_vocabulary(track, min_count, stop_words)
 
 
-def title_word_matches(track: DataFrame, min_count: int = 25) -> DataFrame:
+def title_word_matches(track: DataFrame, min_count: int = 25, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """Pairs of a frequent title word and a track whose title holds it as a whole word."""
-    return word_matches(title_vocabulary(track, min_count), track).select("words_in_tracks", "track_id")
+    return word_matches(title_vocabulary(track, min_count, stop_words), track).select("words_in_tracks", "track_id")
 
 
-def title_keyword_sales(track: DataFrame, invoice_line: DataFrame, min_count: int = 25) -> DataFrame:
+def title_keyword_sales(track: DataFrame, invoice_line: DataFrame, min_count: int = 25,
+                        stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
     """Frequent title words with the sold tracks holding them and their units, most tracks first."""
-    matches = word_matches(title_vocabulary(track, min_count), track)
+    matches = word_matches(title_vocabulary(track, min_count, stop_words), track)
     sold = sales_per_track(invoice_line).select("track_id", "units")
     per_word = (matches.join(sold, "track_id").groupBy("words_in_tracks", "words_counted")
                 .agg(F.count(F.lit(1)).alias("unique_track_count"), F.sum("units").cast("bigint").alias("total_sale")))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings that matter for these jobs at any scale: adaptive execution
 # re-plans joins and partition counts from runtime sizes, splits skewed
@@ -39,13 +41,22 @@ def build_session(master: str | None = None, app_name: str = "tillroll",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Streaming progress and lineage cuts go there, never to a machine-local
-    folder.  The setting is required: jobs that need it fail loudly instead of
-    writing somewhere an executor loss would take with it.
+    Streaming progress and lineage cuts go there, never to a folder that only
+    one machine sees: without the setting, jobs on a cluster fail loudly.  On a
+    local master all tasks run on this machine, so a new folder of its own will do.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        root = tempfile.mkdtemp(prefix="tillroll-checkpoints-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return root.rstrip("/")
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """The rows computed once and read back from the shared checkpoint folder from then on."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()

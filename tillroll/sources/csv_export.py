@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.functions.columns import interval_json, micros_between
+from tillroll.session import stored
 
 CSV_OPTIONS = {
     "header": "false",
@@ -77,7 +78,9 @@ def export_csv(spark: SparkSession, df: DataFrame, path: str, *, single_file: bo
     parts_path = hpath(parts_dir)
     fs = parts_path.getFileSystem(conf)
     parts = [hpath(parts_path, name) for name in sorted(
-        s.getPath().getName() for s in fs.listStatus(parts_path) if s.getPath().getName().startswith("part-"))]
+        s.getPath().getName() for s in fs.listStatus(parts_path)
+        # Some filesystems refuse to join empty files.
+        if s.getPath().getName().startswith("part-") and s.getLen() > 0)]
     header_path = hpath(parts_path, "_header.csv")
     out = fs.create(header_path, False)
     try:
@@ -129,8 +132,8 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
             .csv(path))
 
 
-def save_result(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Compute ``df`` once, save it as one CSV file at ``path`` and return the computed rows.
+def save_result(spark: SparkSession, df: DataFrame, path: str, *, single_file: bool = True) -> DataFrame:
+    """Compute ``df`` once, save it as CSV at ``path`` (see :func:`export_csv`) and return the computed rows.
 
     The rows are checkpointed to the session's checkpoint folder (shared
     storage on a cluster) first, so that writing the file and using the
@@ -138,6 +141,6 @@ def save_result(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     analysis twice.  Partition order, and with it the order of a sorted
     result, is kept in the file.
     """
-    done = df.checkpoint(eager=True)
-    export_csv(spark, done, path, single_file=True)
+    done = stored(df)
+    export_csv(spark, done, path, single_file=single_file)
     return done

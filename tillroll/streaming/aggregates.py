@@ -3,10 +3,10 @@
 Each aggregate is a stateful streaming ``groupBy`` with no watermark: a row
 that arrives months after its invoice date still updates its group, and the
 state holds one row per group (months, days and countries, tracks, or
-customers).  Every micro-batch emits the groups it changed (update mode);
-``foreachBatch`` writes them under the batch id, and the current result is
-the newest row of each group.  A replayed batch writes the same rows again
-under the same id, so a restart never counts a row twice.
+customers).  Every micro-batch writes the whole result to a folder of its own,
+and the current result is the newest complete folder, so reading it costs as
+much as there are groups, however many batches came before.  A replayed batch
+writes the same result again, so a restart never counts a row twice.
 """
 
 from __future__ import annotations
@@ -24,9 +24,7 @@ from tillroll.streaming.ingest import read_stream
 def _writer(result_dir: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, batch_id: int) -> None:
         # Each attempt gets its own folder; attempts of one batch hold equal rows.
-        (batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
-         .write.mode("errorifexists")
-         .parquet(f"{result_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}"))
+        batch.write.mode("errorifexists").parquet(f"{result_dir}/batch={batch_id}/attempt={uuid.uuid4().hex}")
     return write
 
 
@@ -34,7 +32,7 @@ def run_aggregate(stream: DataFrame, keys: Sequence[Column], aggs: Sequence[Colu
                   checkpoint_dir: str) -> None:
     """Update the running aggregate with every row now available, then stop."""
     query = (stream.groupBy(*keys).agg(*aggs)
-             .writeStream.outputMode("update")
+             .writeStream.outputMode("complete")
              .foreachBatch(_writer(result_dir))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
@@ -42,22 +40,27 @@ def run_aggregate(stream: DataFrame, keys: Sequence[Column], aggs: Sequence[Colu
     query.awaitTermination()
 
 
-def current_result(spark: SparkSession, result_dir: str, keys: Sequence[str]) -> DataFrame:
-    """The newest row of every group (NULL keys are groups too)."""
-    updates = spark.read.option("basePath", result_dir).parquet(result_dir).drop("batch", "attempt")
-    values = [c for c in updates.columns if c not in keys and c != "_batch"]
-    latest = updates.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("_batch")).alias("_v"))
-    return latest.select(*keys, *[F.col("_v")[c].alias(c) for c in values])
+def _newest(spark: SparkSession, result_dir: str) -> str:
+    """The folder of the last batch that was written to its end."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(result_dir).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    batches = {int(s.getPath().getName().partition("=")[2]): s.getPath() for s in fs.listStatus(path(result_dir))
+               if s.getPath().getName().startswith("batch=")}
+    for _, batch in sorted(batches.items(), reverse=True):
+        for attempt in fs.listStatus(batch):
+            if fs.exists(path(attempt.getPath(), "_SUCCESS")):
+                return attempt.getPath().toString()
+    raise FileNotFoundError(f"no finished result below {result_dir}")
 
 
-def save_current_result(spark: SparkSession, result_dir: str, keys: Sequence[str], table_path: str) -> DataFrame:
-    """Write the current result as a Parquet table at ``table_path`` (which must not exist) and return it.
+def current_result(spark: SparkSession, result_dir: str) -> DataFrame:
+    """One row per group, as of the last finished batch."""
+    return spark.read.parquet(_newest(spark, result_dir))
 
-    Readers can then use the table instead of re-deriving the newest row of
-    every group from all update batches; the update folders are left as they
-    are, since the running job appends to them.
-    """
-    current_result(spark, result_dir, keys).write.mode("errorifexists").parquet(table_path)
+
+def save_current_result(spark: SparkSession, result_dir: str, table_path: str) -> DataFrame:
+    """Write the current result as a Parquet table at ``table_path`` (which must not exist) and return it."""
+    current_result(spark, result_dir).write.mode("errorifexists").parquet(table_path)
     return spark.read.parquet(table_path)
 
 
