@@ -22,7 +22,10 @@ def plain_words(text: Column) -> Column:
 
 
 def _runs(words: Column, size: int, make: callable) -> Column:
-    """``make`` of the words of every run of ``size`` neighbouring ones; none if there are fewer."""
+    """``make`` of the words of every run of ``size`` neighbouring ones; none if there are fewer.
+
+    ``words`` must be a plain column: an expression would be worked out again for every run.
+    """
     last = F.size(words) - size + 1
     return F.when(last > 0, F.transform(F.sequence(F.lit(1), F.greatest(last, F.lit(1))), lambda i: make(
         *(F.element_at(words, i + j) for j in range(size))))).otherwise(F.array())
@@ -57,7 +60,8 @@ def benchmark_matches(documents: DataFrame, items: DataFrame, shingle: int = 5,
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     candidates = texts.select("id", plain_words(F.col("text")).alias("words")).select("id", F.explode(hashed(F.col("words"))).alias("hash")).join(
         minima, "hash").select("id", "item").distinct()
-    found = texts.join(candidates, "id").select("id", "item", _text_runs(plain_words(F.col("text")), shingle).alias("held"))
+    found = texts.join(candidates, "id").select("id", "item", plain_words(F.col("text")).alias("words"))
+    found = found.select("id", "item", _text_runs(F.col("words"), shingle).alias("held"))
     shared = F.size(F.array_intersect("held", "runs"))
     return found.join(wanted, "item").select("id", "item", shared.alias("shared"), F.size("runs").alias("of")).where(
         F.col("shared") * 100 >= F.col("of") * percent).distinct().select(
