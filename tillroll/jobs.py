@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.columns import DEFAULT_TITLE_BOUNDS
 from tillroll.operators.keywords import STOP_WORDS
-from tillroll.plans import approx, customers, products, quality, sales
+from tillroll.plans import approx, customers, mining, products, quality, sales
+from tillroll.session import stored
 from tillroll.sources.csv_export import save_result
 from tillroll.sources.schemas import TABLE_NAMES
 from tillroll.sources.store import read_table
@@ -355,6 +356,7 @@ def line_reference_quarantine(spark: SparkSession, root: str, clean_path: str |
     """Quarantined invoice lines; with paths, clean and quarantined lines are written as two tables."""
     flagged = quality.flag_line_references(*_t(spark, root, "invoice_line", "invoice", "track"))
     if clean_path and quarantine_path:
+        flagged = stored(flagged)
         quality.clean_lines(flagged).write.mode("errorifexists").parquet(clean_path)
         quality.quarantined_lines(flagged).write.mode("errorifexists").parquet(quarantine_path)
         return spark.read.parquet(quarantine_path)
@@ -365,6 +367,43 @@ def header_line_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     return quality.header_line_reconciliation(*_t(spark, root, "invoice", "invoice_line"))
 
 
+def billing_country_cleanup(spark: SparkSession, root: str, clean_path: str | None = None) -> DataFrame:
+    """The spelling that stands for each billing country; with a path, all invoices are written with it."""
+    [invoice] = _t(spark, root, "invoice")
+    spellings = quality.country_spellings(invoice)
+    if clean_path:
+        spellings = stored(spellings)
+        quality.with_clean_country(invoice, spellings).write.mode("errorifexists").parquet(clean_path)
+    return spellings
+
+
+# Patterns ------------------------------------------------------------------------
+
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    return sales.sales_cube(*_t(spark, root, "invoice_line", "invoice", "track", "genre"))
+
+
+def track_association_rules(spark: SparkSession, root: str, min_support: float = 0.001, min_confidence: float = 0.1) -> DataFrame:
+    return mining.track_association_rules(*_t(spark, root, "invoice_line"), min_support=min_support, min_confidence=min_confidence)
+
+
+def track_recommendations(spark: SparkSession, root: str, top_n: int = 10, neighbours: int = 20, min_shared: int = 2) -> DataFrame:
+    return mining.track_recommendations(*_t(spark, root, "invoice_line", "invoice", "buyer", "track"), top_n=top_n,
+                                        neighbours=neighbours, min_shared=min_shared)
+
+
+def buyer_taste_segments(spark: SparkSession, root: str, k: int = 8) -> DataFrame:
+    return mining.buyer_taste_segments(*_t(spark, root, "invoice_line", "invoice", "buyer", "track"), k=k)
+
+
+def genre_demand_forecast(spark: SparkSession, root: str, cutoff: dt.date = dt.date(2025, 1, 1), horizon: int = 12) -> DataFrame:
+    return mining.genre_demand_forecast(*_t(spark, root, "invoice_line", "invoice", "track", "genre"), cutoff=cutoff, horizon=horizon)
+
+
+def buyer_churn_risk(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2025, 7, 1), horizon: int = 180) -> DataFrame:
+    return mining.buyer_churn_risk(*_t(spark, root, "invoice", "buyer"), cutoff=cutoff, horizon=horizon)
+
+
 # Approximate summaries ---------------------------------------------------------
 
 def approx_distinct_buyers_per_month(spark: SparkSession, root: str) -> DataFrame:

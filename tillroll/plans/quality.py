@@ -82,3 +82,23 @@ def header_line_reconciliation(invoice: DataFrame, invoice_line: DataFrame) -> D
             .filter(F.col("total") != F.col("line_total"))
             .select("invoice_id", "total", "line_total",
                     (F.col("total") - F.col("line_total")).cast("decimal(38,2)").alias("difference")))
+
+
+def country_spellings(invoice: DataFrame) -> DataFrame:
+    """Every stored billing country, the one spelling that stands for it, and its number of invoices.
+
+    Spellings name one country if they differ in case and outer blanks only.  The most frequent one, without
+    those blanks, stands for all; of equally frequent ones the first in code point order.
+    """
+    counts = invoice.groupBy("billing_country").agg(F.count(F.lit(1)).alias("number_of_invoices"))
+    spelling = F.regexp_replace("billing_country", r"^[ \t\r\n]+|[ \t\r\n]+$", "")
+    counts = counts.withColumn("spelling", F.when(spelling != "", spelling)).withColumn("country", F.lower("spelling"))
+    best = counts.where("country is not null").groupBy("country", "spelling").agg(F.sum("number_of_invoices").alias("n")).groupBy(
+        "country").agg(F.min_by("spelling", F.struct(-F.col("n"), "spelling")).alias("clean_country"))
+    return counts.join(best, "country", "left").select("billing_country", "clean_country", "number_of_invoices")
+
+
+def with_clean_country(invoice: DataFrame, spellings: DataFrame) -> DataFrame:
+    """The invoices with each billing country replaced by the spelling that stands for it."""
+    clean = spellings.where("clean_country is not null").select("billing_country", "clean_country")
+    return invoice.join(clean, "billing_country", "left").withColumn("billing_country", F.col("clean_country")).select(*invoice.columns)

@@ -215,3 +215,25 @@ def invoice_size_histogram(invoice: DataFrame, invoice_line: DataFrame) -> DataF
     grouped = sized.groupBy(F.coalesce(F.col("_lines"), F.lit(0)).cast("bigint").alias("lines_per_invoice")).agg(
         F.count(F.lit(1)).alias("number_of_invoices"))
     return share_of_grouped_total(grouped, "number_of_invoices", "percentage_of_invoices", 2, 0)
+
+
+def sales_cube(invoice_line: DataFrame, invoice: DataFrame, track: DataFrame, genre: DataFrame) -> DataFrame:
+    """Lines, units, revenue, invoices and customers by year, billing country and genre, with all subtotals.
+
+    A dimension that is summed over is NULL and flagged, so a missing country or genre stays apart.  Lines
+    are added up per invoice and genre before the subtotals are formed.
+    """
+    names = track.select("track_id", "genre_id").dropDuplicates(["track_id"]).join(
+        genre.select("genre_id", F.col("name").alias("genre_name")).dropDuplicates(["genre_id"]), "genre_id", "left")
+    per_track = invoice_line.groupBy("invoice_id", "track_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("units"), F.sum(line_revenue()).alias("revenue"))
+    per_invoice = per_track.join(names.select("track_id", "genre_name"), "track_id", "left").groupBy("invoice_id", "genre_name").agg(
+        *(F.sum(c).alias(c) for c in ("n", "units", "revenue")))
+    lines = per_invoice.join(invoice.select("invoice_id", "customer_id", "billing_country", year_label("invoice_date").alias("sales_year")),
+                             "invoice_id")
+    dims = {"sales_year": "all_years", "billing_country": "all_countries", "genre_name": "all_genres"}
+    return lines.cube(*dims).agg(
+        *((F.grouping(c) == 1).alias(flag) for c, flag in dims.items()),
+        F.sum("n").cast("bigint").alias("number_of_lines"), F.sum("units").cast("bigint").alias("units_sold"),
+        F.sum("revenue").cast("decimal(38,2)").alias("line_revenue"), F.count_distinct("invoice_id").alias("invoices"),
+        F.count_distinct("customer_id").alias("customers"))
