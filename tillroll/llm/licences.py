@@ -78,7 +78,7 @@ def _pairs(words: Column) -> Column:
         lambda a, b: F.concat_ws(" ", a, b))).otherwise(F.array().cast("array<string>"))
 
 
-def paragraphs(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", longest: int = 28, step: int = 16) -> DataFrame:
+def paragraphs(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", longest: int = 28, step: int = 20) -> DataFrame:
     """(id, paragraph, words): paragraphs from 0, those over ``longest`` words as overlapping pieces."""
     lines = documents.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("paragraph", "line"))
     words = lines.select("id", "paragraph", _words(F.col("line")).alias("words")).where("size(words) > 0")
