@@ -261,7 +261,8 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
     parts = max(1, size[0])
     totals = _totals(_counts(chunks, parts)).checkpoint()
     known = _discounts(totals, size[1] or 0)
-    scored = _scored(chunks, totals, known, parts).checkpoint()
+    # Not kept: its two uses share what was shuffled, and a copy would cost half the size of the corpus.
+    scored = _scored(chunks, totals, known, parts)
     texts = scored.where("part < 0").select(F.inline("texts")).join(_backoff(scored), "place", "left")
     return texts.select(F.col("id").alias(id_col), "held_out", "n_tokens", "n_known", F.lit(known.tokens).cast("long").alias("train_tokens"),
                         "base_score", (F.col("score") + F.coalesce("added", F.lit(0.0))).alias("score"))
