@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import stored
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of ``edges`` (a, b), where root is the smallest node it is joined to.
@@ -23,7 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     def measure(pairs: DataFrame) -> tuple:
         return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
-    pairs = settled(edges.select("a", "b")).checkpoint()
+    pairs = settled(edges.select("a", "b")).transform(stored)
     before, now = None, measure(pairs)
     while now != before:
         both = pairs.unionAll(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -31,7 +33,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         larger = settled(larger)
         low = lowest(larger)
         smaller = larger.join(low, "a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        pairs = settled(smaller.unionAll(low.select("a", F.col("low").alias("b")))).checkpoint()
+        pairs = settled(smaller.unionAll(low.select("a", F.col("low").alias("b")))).transform(stored)
         before, now = now, measure(pairs)
     stars = pairs.select(F.col("a").alias("node"), F.col("b").alias("root"))
     return stars.unionAll(stars.select(F.col("root").alias("node"), "root").distinct())

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.session import stored
+
 
 def plain_words(text: Column) -> Column:
     """Lower-case runs of letters and digits, so that layout and punctuation don't matter."""
@@ -54,7 +56,7 @@ def benchmark_matches(documents: DataFrame, items: DataFrame, shingle: int = 5,
     wanted = wanted.where("size(runs) > 0").distinct()
     # A document may lack up to (100 - percent) % of an item, so one more minimum than that can't all be missing.
     minima = F.floor(F.size("runs") * (100 - percent) / 100).cast("int") + 1
-    minima = wanted.select("item", F.explode(F.slice("hashes", 1, minima)).alias("hash")).distinct().checkpoint()
+    minima = wanted.select("item", F.explode(F.slice("hashes", 1, minima)).alias("hash")).distinct().transform(stored)
     if minima.count() <= most_broadcast:
         minima = F.broadcast(minima)
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))

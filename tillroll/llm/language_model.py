@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.packing import pack, unpack
 from tillroll.llm.words import mixed, text_buffer, word_hashes
+from tillroll.session import stored
 
 BEGIN, END = mixed(np.array([1, 2], np.uint64))
 _PAIR = np.uint64(0xD6E8FEB86659FD93)
@@ -256,10 +257,10 @@ def score_texts(documents: DataFrame, held_out: Column, id_col: str = "doc_id",
     a tenth added to each count, ``score`` is the backoff model's.  Repeated rows each count and are each
     scored; other columns are ignored.  Ids must be whole numbers.
     """
-    chunks = _chunks(documents, held_out, id_col, text_col, chunk_bytes).checkpoint()
+    chunks = _chunks(documents, held_out, id_col, text_col, chunk_bytes).transform(stored)
     size = chunks.agg(F.count("*"), F.sum(F.size(F.filter("held_out", lambda h: ~h)))).first()
     parts = max(1, size[0])
-    totals = _totals(_counts(chunks, parts)).checkpoint()
+    totals = _totals(_counts(chunks, parts)).transform(stored)
     known = _discounts(totals, size[1] or 0)
     # Not kept: its two uses share what was shuffled, and a copy would cost half the size of the corpus.
     scored = _scored(chunks, totals, known, parts)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.sampling import bounded_sample
+from tillroll.session import stored
 
 NONE, UNKNOWN = "none", "unknown"
 
@@ -69,7 +70,7 @@ class LicenceModel(NamedTuple):
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.\-]+|[.\-]+(?=\s|$)"), lambda w: w != "")
+    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
 
 
 def _pairs(words: Column) -> Column:
@@ -97,7 +98,7 @@ def train_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     some = bounded_sample(documents.select(id_col, text_col), id_col, most_documents)
     ordinary = paragraphs(some, id_col, text_col).select("words").distinct().where(
         ~F.concat_ws(" ", "words").rlike("licen[sc]e|copyright|permission|redistribut")).orderBy(F.xxhash64("words")).limit(most)
-    ordinary = ordinary.select("words", (F.pmod(F.xxhash64("words"), F.lit(2)) == 0).alias("learn")).checkpoint()
+    ordinary = ordinary.select("words", (F.pmod(F.xxhash64("words"), F.lit(2)) == 0).alias("learn")).transform(stored)
     # Each wording stands alone, and before and behind few or many words of ordinary paragraphs.
     long = ordinary.where("learn").orderBy(F.desc(F.size("words")), "words").limit(40).collect()
     around = [" ".join(r["words"][: 10 if n % 2 else 24]) for n, r in enumerate(long)]

@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.components import connected_components
 from tillroll.llm.signature_tree import SetJoin
 from tillroll.llm.words import mixed, shingle_hashes, text_buffer, word_hashes
+from tillroll.session import stored
 
 #: Sizes of sets from one class to the next grow by half.
 _CLASSES = [1]
@@ -169,26 +170,26 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
     links.  Repeated rows stay repeated, in one group.  Ids must be whole numbers; other columns are
     ignored.  A task joins sets of about ``block_tokens`` shingles in all.
     """
-    described = _described(documents, id_col, text_col, shingle, percent).checkpoint()
+    described = _described(documents, id_col, text_col, shingle, percent).transform(stored)
     near = _neighbourhoods(described)
     distinct = described.where("size > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("size").alias("size"))
-    one = distinct.join(near.withColumnRenamed("node", "digest"), "digest").checkpoint()
+    one = distinct.join(near.withColumnRenamed("node", "digest"), "digest").transform(stored)
     blocks = one.groupBy("root").agg(F.ceil(F.sum("size") / block_tokens).cast("int").alias("blocks"))
     wanted = one.join(blocks, "root").select("root", "digest", "id", F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int").alias("block"))
     sets = _sets(documents, wanted, id_col, text_col, shingle)
-    large = blocks.where("blocks > 1").checkpoint()
+    large = blocks.where("blocks > 1").transform(stored)
     if large.isEmpty():
         links = _links_within(sets, percent).select("a", "b")
     else:
-        sets = sets.checkpoint()
-        within = _links_within(sets, percent).checkpoint()
+        sets = sets.transform(stored)
+        within = _links_within(sets, percent).transform(stored)
         visitors = within.where("typical").join(large, "root").select("root", F.col("a").alias("digest"))
         links = within.select("a", "b").unionAll(
-            _links_across(sets, visitors, large, percent, visitors_at_once)).checkpoint()
+            _links_across(sets, visitors, large, percent, visitors_at_once)).transform(stored)
         # What is still apart from the largest group of its neighbourhood meets every other block.
         joined = connected_components(links).withColumnRenamed("node", "a").withColumnRenamed("root", "group")
         grouped = within.join(large, "root").join(joined, "a", "left").select(
-            "root", "a", F.coalesce("group", "a").alias("group")).checkpoint()
+            "root", "a", F.coalesce("group", "a").alias("group")).transform(stored)
         counts = grouped.groupBy("root", "group").count()
         main = counts.groupBy("root").agg(F.max_by("group", F.struct("count", "group")).alias("main"))
         apart = grouped.join(main, "root").where("group <> main").select("root", F.col("a").alias("digest"))
