@@ -3,13 +3,15 @@
 Two documents are linked if their sets of shingles have enough in common; a
 group is everything reached by links.  No link between different texts is lost:
 
-1. Sets that may match differ in few shingles.  Their hashes are cut into more
+1. Most documents are like no other.  A fixed part of all shingles is counted over the
+   corpus; a document with more shingles of its own there than a link allows is out.
+2. Sets that may match differ in few shingles.  Their hashes are cut into more
    ranges than there can be differences, so one range at least is the same in both
    (pigeonhole), and its digest brings the two together.
-2. Documents that share digests, directly or through others, form a neighbourhood.
+3. Documents that share digests, directly or through others, form a neighbourhood.
    Each is searched by signature trees (``signature_tree``), which verify every
    link exactly unless the two sides are joined already.
-3. A neighbourhood too large for one task is cut into blocks.  Blocks first meet
+4. A neighbourhood too large for one task is cut into blocks.  Blocks first meet
    typical documents of the other blocks, which joins nearly all copies of one
    original; only what is still apart is then compared with every block.
 
@@ -74,30 +76,46 @@ def _digest(tokens: np.ndarray) -> int:
 
 
 def _described(documents: DataFrame, id_col: str, text_col: str, shingle: int, percent: int) -> DataFrame:
-    """Per document: id, size and digest of its set, and the range digests once for equal sets of a batch."""
+    """Per document: id, size and digest of its set, and the part of its shingles that is counted."""
+    # Enough of them that a document without copies shows more of its own than a link allows.
+    upto = np.uint64(2**64 * min(99, 160 * (100 - percent) // 100) // 100)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, keys, begins, seen = [], [], [np.empty(0, np.uint64)], [0], set()
+            sizes, digests, counted, begins, seen = [], [], [np.empty(0, np.uint64)], [0], set()
             for tokens in shingle_sets(batch.column(1), shingle):
                 sizes.append(len(tokens))
                 digests.append(_digest(tokens))
-                own = tokens[:0] if digests[-1] in seen else range_digests(tokens, percent)
+                counted.append(tokens[:0] if digests[-1] in seen else tokens[: np.searchsorted(tokens, upto)])
                 seen.add(digests[-1])
-                keys.append(own)
-                begins.append(begins[-1] + len(own))
+                begins.append(begins[-1] + len(counted[-1]))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(np.concatenate(keys).view(np.int64)))],
-                ["id", "size", "digest", "keys"])
+                 pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(np.concatenate(counted).view(np.int64)))],
+                ["id", "size", "digest", "counted"])
 
     return documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
-        describe, "id long, size long, digest long, keys array<long>")
+        describe, "id long, size long, digest long, counted array<long>")
 
 
-def _neighbourhoods(described: DataFrame) -> DataFrame:
+def _not_alone(described: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``distinct`` (digest, id, size) whose sets may be linked to another set."""
+    tokens = described.select("digest", F.explode("counted").alias("token")).groupBy("token").agg(
+        F.min("digest").alias("digest"), F.max("digest").alias("last"))
+    own = tokens.where("digest = last").groupBy("digest").agg(F.count(F.lit(1)).alias("own"))
+    return distinct.join(own, "digest", "left").where(
+        F.coalesce("own", F.lit(0)) * 100 <= F.col("size") * (100 - percent)).drop("own")
+
+
+def _neighbourhoods(sets: DataFrame, percent: int) -> DataFrame:
     """(node, root): digests of sets that share a range digest, directly or through others."""
-    keyed = described.select("digest", F.explode("keys").alias("key"))
+
+    @F.arrow_udf("array<long>")
+    def keys(tokens: pa.Array) -> pa.Array:
+        return pa.array([range_digests(t.values.to_numpy(zero_copy_only=False).view(np.uint64), percent).view(np.int64) for t in tokens],
+                        pa.list_(pa.int64()))
+
+    keyed = sets.select("digest", F.explode(keys("tokens")).alias("key"))
     lead = keyed.groupBy("key").agg(F.min("digest").alias("lead"), F.max("digest").alias("last")).where("lead < last")
     edges = keyed.join(lead.select("key", "lead"), "key").where("digest <> lead").select(
         F.col("digest").alias("a"), F.col("lead").alias("b")).distinct()
@@ -105,7 +123,7 @@ def _neighbourhoods(described: DataFrame) -> DataFrame:
 
 
 def _sets(documents: DataFrame, wanted: DataFrame, id_col: str, text_col: str, shingle: int) -> DataFrame:
-    """The shingle sets of the documents that ``wanted`` (id, digest, root, block) names."""
+    """(digest, tokens): the shingle sets of the documents that ``wanted`` (id, digest) names."""
     texts = documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).join(wanted, "id")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,12 +133,11 @@ def _sets(documents: DataFrame, wanted: DataFrame, id_col: str, text_col: str, s
                 sets = list(shingle_sets(part.column("text"), shingle))
                 begins = np.cumsum([0, *map(len, sets)])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("root"), part.column("block"), part.column("digest"),
+                    [part.column("digest"),
                      pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(np.concatenate(sets).view(np.int64)))],
-                    ["root", "block", "digest", "tokens"])
+                    ["digest", "tokens"])
 
-    return texts.select("text", "root", "block", "digest").mapInArrow(
-        cut, "root long, block int, digest long, tokens array<long>")
+    return texts.select("text", "digest").mapInArrow(cut, "digest long, tokens array<long>")
 
 
 def _tokens(frame: pd.DataFrame) -> list[np.ndarray]:
@@ -171,13 +188,13 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
     ignored.  A task joins sets of about ``block_tokens`` shingles in all.
     """
     described = _described(documents, id_col, text_col, shingle, percent).transform(stored)
-    near = _neighbourhoods(described)
     distinct = described.where("size > 0").groupBy("digest").agg(F.min("id").alias("id"), F.first("size").alias("size"))
-    one = distinct.join(near.withColumnRenamed("node", "digest"), "digest").transform(stored)
-    blocks = one.groupBy("root").agg(F.ceil(F.sum("size") / block_tokens).cast("int").alias("blocks"))
-    wanted = one.join(blocks, "root").select("root", "digest", "id", F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int").alias("block"))
-    sets = _sets(documents, wanted, id_col, text_col, shingle)
-    large = blocks.where("blocks > 1").transform(stored)
+    sets = _sets(documents, _not_alone(described, distinct, percent).select("id", "digest"), id_col, text_col, shingle).transform(stored)
+    near = _neighbourhoods(sets, percent).withColumnRenamed("node", "digest")
+    sets = sets.join(near, "digest")
+    blocks = sets.groupBy("root").agg(F.ceil(F.sum(F.size("tokens")) / block_tokens).cast("int").alias("blocks")).transform(stored)
+    sets = sets.join(blocks, "root").select("root", "digest", "tokens", F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int").alias("block"))
+    large = blocks.where("blocks > 1")
     if large.isEmpty():
         links = _links_within(sets, percent).select("a", "b")
     else:
