@@ -14,7 +14,6 @@ corpus, and no task holds more than a chunk or a part of the table.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -180,7 +179,7 @@ def _discounts(totals: DataFrame, texts: int) -> Discounts:
 
 
 _SCORED = ("part int, texts array<struct<place:long,id:long,held_out:boolean,n_tokens:long,n_known:long,base_score:double,score:double>>, "
-           "before binary, taken binary, lower binary, place binary, waits binary, times binary")
+           "before binary, taken binary, lower binary, place binary, waits binary")
 
 
 def _scored(chunks: DataFrame, totals: DataFrame, known: Discounts, parts: int) -> DataFrame:
@@ -216,18 +215,20 @@ def _scored(chunks: DataFrame, totals: DataFrame, known: Discounts, parts: int)
         held = np.asarray(row.held_out, bool)
         texts = list(zip(places.tolist(), np.asarray(row.ids).tolist(), held.tolist(), tokens.lengths.tolist(),
                          by_text(count > 0).astype(int).tolist(), by_text(base).tolist(), by_text(np.log10(chance)).tolist()))
-        names = [f.split(":")[0] for f in "place:,id:,held_out:,n_tokens:,n_known:,base_score:,score:".split(",")]
-        out = [(-1, [dict(zip(names, t)) for t in texts[at : at + 1000]], *[None] * 6) for at in range(0, n, 1000)]
+        names = ("place", "id", "held_out", "n_tokens", "n_known", "base_score", "score")
+        out = [(-1, [dict(zip(names, t)) for t in texts[at : at + 1000]], *[None] * 5) for at in range(0, n, 1000)]
         mine = first[own & seen]
         before, at = np.unique(tokens.before[mine], return_inverse=True)
         taken, lower = np.bincount(at, share[own & seen], len(before)), np.bincount(at, single[mine], len(before))
         waits = np.flatnonzero(~seen[pair] & (history > 0))
         waits = waits[np.argsort(tokens.before[waits], kind="stable")]
         wanted, waiting = tokens.before[waits], places[tokens.text[waits]]
-        for part, (a, b, c, d) in enumerate(zip(*(x for keys in (before, wanted) for x in (_parts(keys, parts)[:-1], _parts(keys, parts)[1:])))):
-            if a < b or c < d:
-                out.append((part, None, pack(before[a:b]), pack(taken[a:b]), pack(lower[a:b]), pack(waiting[c:d]), pack(wanted[c:d]), None))
-        return pd.DataFrame(out, columns=["part", "texts", "before", "taken", "lower", "place", "waits", "times"])
+        sums, asks = _parts(before, parts), _parts(wanted, parts)
+        for part in range(parts):
+            mine, theirs = slice(sums[part], sums[part + 1]), slice(asks[part], asks[part + 1])
+            if len(before[mine]) or len(wanted[theirs]):
+                out.append((part, None, *map(pack, (before[mine], taken[mine], lower[mine], waiting[theirs], wanted[theirs]))))
+        return pd.DataFrame(out, columns=["part", "texts", "before", "taken", "lower", "place", "waits"])
 
     return chunks.groupBy("chunk").cogroup(totals.where("chunk is not null").groupBy("chunk")).applyInPandas(score, _SCORED)
 
