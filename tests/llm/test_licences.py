@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tillroll.llm.licences import find_licences, train_licences
+from tillroll.llm.licences import WORDINGS, find_licences, train_licences
 
 SCHEMA = "doc_id long, text string, words string, family int"
 
@@ -44,6 +44,14 @@ def test_ordinary_odd_and_long_texts(spark, model):
     assert found(spark, [], model) == []
 
 
+def test_notices_anywhere_in_a_long_paragraph(spark, model):
+    draw = random.Random(4)
+    notices = {"MIT": WORDINGS["MIT"][1], "BSD-3-Clause": WORDINGS["BSD-3-Clause"][1]}
+    texts = [(licence, f"{prose(draw, 60 + offset)} {notice} {prose(draw, 60)}")
+             for licence, notice in notices.items() for offset in range(20)]
+    assert found(spark, [t for _, t in texts], model) == [(i, 0, licence) for i, (licence, _) in enumerate(texts)]
+
+
 def test_without_documents_to_learn_from(spark):
     model = train_licences(spark.createDataFrame([], SCHEMA))
     assert (0, 0, "MIT") in found(spark, ["Released under the MIT License."], model)

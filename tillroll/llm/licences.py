@@ -70,7 +70,7 @@ class LicenceModel(NamedTuple):
 
 
 def _words(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
 def _pairs(words: Column) -> Column:
@@ -79,12 +79,18 @@ def _pairs(words: Column) -> Column:
         lambda a, b: F.concat_ws(" ", a, b))).otherwise(F.array().cast("array<string>"))
 
 
-def paragraphs(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", longest: int = 28, step: int = 20) -> DataFrame:
-    """(id, paragraph, words): paragraphs from 0, those over ``longest`` words as overlapping pieces."""
+def paragraphs(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", longest: int = 28, step: int = 14) -> DataFrame:
+    """(id, paragraph, words, pairs): paragraphs from 0, those over ``longest`` words as overlapping pieces.
+
+    Pieces overlap by half, so that one of them holds enough of a notice wherever it stands in a paragraph.
+    """
     lines = documents.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("paragraph", "line"))
     words = lines.select("id", "paragraph", _words(F.col("line")).alias("words")).where("size(words) > 0")
+    words = words.withColumn("pairs", _pairs(F.col("words")))  # once for all pieces
     begins = F.sequence(F.lit(1), F.greatest(F.size("words") - (longest - step), F.lit(1)), F.lit(step))
-    return words.select("id", "paragraph", F.explode(F.transform(begins, lambda i: F.slice("words", i, longest))).alias("words"))
+    pieces = F.transform(begins, lambda i: F.struct(
+        F.slice("words", i, longest).alias("words"), F.slice("pairs", i, longest - 1).alias("pairs")))
+    return words.select("id", "paragraph", F.inline(pieces))
 
 
 def train_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_documents: int = 400,
@@ -96,29 +102,29 @@ def train_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     spark = documents.sparkSession
     some = bounded_sample(documents.select(id_col, text_col), id_col, most_documents)
-    ordinary = paragraphs(some, id_col, text_col).select("words").distinct().where(
+    ordinary = paragraphs(some, id_col, text_col).select("words", "pairs").distinct().where(
         ~F.concat_ws(" ", "words").rlike("licen[sc]e|copyright|permission|redistribut")).orderBy(F.xxhash64("words")).limit(most)
-    ordinary = ordinary.select("words", (F.pmod(F.xxhash64("words"), F.lit(2)) == 0).alias("learn")).transform(stored)
+    ordinary = ordinary.select("words", "pairs", (F.pmod(F.xxhash64("words"), F.lit(2)) == 0).alias("learn")).transform(stored)
     # Each wording stands alone, and before and behind few or many words of ordinary paragraphs.
     long = ordinary.where("learn").orderBy(F.desc(F.size("words")), "words").limit(40).collect()
     around = [" ".join(r["words"][: 10 if n % 2 else 24]) for n, r in enumerate(long)]
     notices = spark.createDataFrame([(family, " ".join(text)) for family, texts in WORDINGS.items() for own in texts
                                      for other in ["", *around] for text in ((own, other), (other, own))], "family string, text string")
-    notices = notices.select("family", _words(F.col("text")).alias("words"))
-    rows = _featured(notices.unionAll(ordinary.where("learn").select(F.lit(NONE), "words")))
+    notices = notices.select("family", _words(F.col("text")).alias("words")).withColumn("pairs", _pairs(F.col("words")))
+    rows = _featured(notices.unionAll(ordinary.where("learn").select(F.lit(NONE), "words", "pairs")))
     stages = Pipeline(stages=[
         StringIndexer(inputCol="family", outputCol="label", stringOrderType="alphabetAsc", handleInvalid="keep"),
         HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 14, binary=True),
         LogisticRegression(family="multinomial", regParam=0.001, maxIter=60)]).fit(rows)
     families = list(stages.stages[0].labels)
     model = LicenceModel(stages, families, 0.5)
-    unseen = _judged(_featured(ordinary.where("not learn").select(F.lit(NONE).alias("family"), "words")), model)
+    unseen = _judged(_featured(ordinary.where("not learn").select(F.lit(NONE).alias("family"), "words", "pairs")), model)
     least = unseen.agg(F.percentile("chance", 1 - false_share)).first()[0]
     return model._replace(least=min(0.95, max(0.5, least or 0.0)))
 
 
 def _featured(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("grams", F.concat("words", _pairs(F.col("words"))))
+    return rows.withColumn("grams", F.concat("words", "pairs"))
 
 
 def _judged(rows: DataFrame, model: LicenceModel) -> DataFrame:
@@ -142,7 +148,7 @@ def find_licences(documents: DataFrame, model: LicenceModel, id_col: str = "doc_
     other columns are ignored.
     """
     found = _judged(_featured(paragraphs(documents, id_col, text_col).withColumn("family", F.lit(NONE))), model).where(
-        F.col("chance") > model.least).select("id", "paragraph", "found", "chance", _pairs(F.col("words")).alias("held"))
+        F.col("chance") > model.least).select("id", "paragraph", "found", "chance", F.col("pairs").alias("held"))
     wordings = documents.sparkSession.createDataFrame(
         [(family, text) for family, texts in WORDINGS.items() for text in texts], "found string, wording string")
     pairs = F.array_distinct(_pairs(_words(F.col("wording"))))
