@@ -52,6 +52,24 @@ def test_notices_anywhere_in_a_long_paragraph(spark, model):
     assert found(spark, [t for _, t in texts], model) == [(i, 0, licence) for i, (licence, _) in enumerate(texts)]
 
 
+def test_neighbouring_licences_are_told_apart(spark, model):
+    draw = random.Random(5)
+    texts = [(licence, notice) for licence, notices in WORDINGS.items() for notice in notices]
+    gpl, commons = WORDINGS["GPL-3.0"][1], WORDINGS["CC-BY-4.0"][1]
+    texts += [("unknown", gpl.replace("version 3", "version 1")), ("unknown", commons.replace("4.0", "3.0")),
+              ("GPL-2.0", gpl.replace("terms of the", "terms of version 2 of the").replace(", either version 3 of the License, or any later version", ""))]
+    texts += [(licence, f"{prose(draw, 50 + n)} {WORDINGS[licence][1]} {prose(draw, 50)}")
+              for licence in ("GPL-2.0", "GPL-3.0", "LGPL-3.0", "AGPL-3.0", "CC-BY-NC-ND-4.0") for n in range(14)]
+    assert found(spark, [t for _, t in texts], model) == [(i, 0, licence) for i, (licence, _) in enumerate(texts)]
+
+
+def test_lines_around_complete_the_name(spark, model):
+    text = WORDINGS["LGPL-3.0"][1].replace("modify it", "modify\nit").replace("published by the", "published by\nthe")
+    got = found(spark, [text], model)
+    # The version is in the next line; lines without the name may be too plain to be noticed, but are never another licence.
+    assert (0, 1, "LGPL-3.0") in got and {licence for _, _, licence in got} == {"LGPL-3.0"}
+
+
 def test_without_documents_to_learn_from(spark):
     model = train_licences(spark.createDataFrame([], SCHEMA))
     assert (0, 0, "MIT") in found(spark, ["Released under the MIT License."], model)

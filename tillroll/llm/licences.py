@@ -4,12 +4,15 @@ Texts are cut at line ends, and long paragraphs into overlapping pieces.  A logi
 regression on hashed words and word pairs, trained on licence wordings among
 ordinary paragraphs of the corpus, names the licence family or none.  How sure it must
 be is calibrated on ordinary paragraphs it has not seen.  A finding is confirmed by
-comparing it with the family's wordings; what reads like a licence but matches no
-wording is ``unknown``.
+comparing it with the wordings.  Neighbouring licences share most of theirs, so a
+wording that names its licence and version counts only if the text, or the lines around it
+where a notice is broken into lines, names the same.  What reads like a licence but
+matches no wording is ``unknown``.
 """
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -41,6 +44,21 @@ WORDINGS = {
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
         "Public License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
     ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
+        "Public License as published by the Free Software Foundation, either version 2 of the License, or any later version.",
+    ],
+    "LGPL-3.0": [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
+    ],
+    "AGPL-3.0": [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or any later version.",
+    ],
     "BSD-3-Clause": [
         "Released under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
@@ -58,7 +76,56 @@ WORDINGS = {
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
     ],
+    "CC-BY-SA-4.0": [
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ],
+    "CC-BY-ND-4.0": [
+        "Licensed under CC BY-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "CC-BY-NC-ND-4.0": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
+}
+
+
+def _numbered(name: str, number: str) -> str:
+    """Pattern of a licence's name with its version, behind it or before it ("version 2 of the ...")."""
+    return rf"\bv?{number}( 0)? of the {name}\b|(?<!\d of the )\b{name}( [^\d ]+){{0,9}}? v?{number}\b"
+
+
+def _commons(kinds: str, number: str = "4") -> str:
+    return rf"\b(cc|creative commons) (by|attribution){kinds}( (international|public|licen[sc]e|version))* v?{number}\b"
+
+
+_NC, _SA, _ND = " (nc|non ?commercial)", " (sa|share ?alike)", " (nd|no ?deriv(ative)?s)"
+_GNU = "general public licen[sc]e"
+#: What sets a licence apart from its neighbours, as patterns of lower-case words with single blanks.
+NAMES = {
+    "Apache-2.0": _numbered("apache licen[sc]e", "2"),
+    "MIT": r"\bmit\b(?! 0\b| no )",
+    "GPL-3.0": _numbered(f"gnu {_GNU}", "3"),
+    "GPL-2.0": _numbered(f"gnu {_GNU}", "2"),
+    "LGPL-3.0": _numbered(f"gnu lesser {_GNU}", "3"),
+    "AGPL-3.0": _numbered(f"gnu affero {_GNU}", "3"),
+    "BSD-3-Clause": r"\bbsd 3\b|\b3 clause bsd\b",
+    "MPL-2.0": _numbered("mozilla public licen[sc]e", "2"),
+    "CC-BY-4.0": _commons(""),
+    "CC-BY-NC-4.0": _commons(_NC),
+    "CC-BY-SA-4.0": _commons(_SA),
+    "CC-BY-ND-4.0": _commons(_ND),
+    "CC-BY-NC-SA-4.0": _commons(_NC + _SA),
+    "CC-BY-NC-ND-4.0": _commons(_NC + _ND),
 }
+#: Any version of any of them: a text that states one needs no neighbouring lines to tell which.
+_STATED = "|".join([_numbered("(apache|mozilla public|gnu ([a-z]+ )?general public) licen[sc]e", r"\d+"),
+                    _commons(f"({_NC}|{_SA}|{_ND})*", r"\d+")])
 
 
 class LicenceModel(NamedTuple):
@@ -80,17 +147,24 @@ def _pairs(words: Column) -> Column:
 
 
 def paragraphs(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", longest: int = 28, step: int = 14) -> DataFrame:
-    """(id, paragraph, words, pairs): paragraphs from 0, those over ``longest`` words as overlapping pieces.
+    """(id, paragraph, words, pairs, before, after): paragraphs from 0, those over ``longest`` words as overlapping pieces.
+
+    ``before`` and ``after`` are the ends of the two lines on either side.
 
     Pieces overlap by half, so that one of them holds enough of a notice wherever it stands in a paragraph.
     """
-    lines = documents.select(F.col(id_col).alias("id"), F.posexplode(F.split(F.col(text_col), "\n")).alias("paragraph", "line"))
-    words = lines.select("id", "paragraph", _words(F.col("line")).alias("words")).where("size(words) > 0")
+    lines = documents.select(F.col(id_col).alias("id"), F.split(F.col(text_col), "\n").alias("lines"))
+    ends = F.transform("lines", lambda t: F.struct(t.alias("line"), F.substring(t, 1, 100).alias("head"), F.substring(t, -100, 100).alias("tail")))
+    lines = lines.select("id", ends.alias("lines")).select("id", F.posexplode(F.transform("lines", lambda t, i: F.struct(
+        t["line"].alias("line"),
+        F.concat_ws(" ", F.get("lines", i - 2)["tail"], F.get("lines", i - 1)["tail"]).alias("before"),
+        F.concat_ws(" ", F.get("lines", i + 1)["head"], F.get("lines", i + 2)["head"]).alias("after")))).alias("paragraph", "at"))
+    words = lines.select("id", "paragraph", _words(F.col("at.line")).alias("words"), "at.before", "at.after").where("size(words) > 0")
     words = words.withColumn("pairs", _pairs(F.col("words")))  # once for all pieces
     begins = F.sequence(F.lit(1), F.greatest(F.size("words") - (longest - step), F.lit(1)), F.lit(step))
     pieces = F.transform(begins, lambda i: F.struct(
         F.slice("words", i, longest).alias("words"), F.slice("pairs", i, longest - 1).alias("pairs")))
-    return words.select("id", "paragraph", F.inline(pieces))
+    return words.select("id", "paragraph", "before", "after", F.inline(pieces))
 
 
 def train_licences(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", most_documents: int = 400,
@@ -139,24 +213,37 @@ def _judged(rows: DataFrame, model: LicenceModel) -> DataFrame:
         "found", F.element_at(names, F.array_position("licences", F.array_max("licences")).cast("int")))
 
 
+def _name_needed(family: str, wording: str) -> str:
+    """The pattern of the licence's name if the wording holds it; one that fits any text if not."""
+    words = " ".join(re.findall(r"[^\W_]+", wording.lower()))
+    return NAMES[family] if re.search(NAMES[family], words) else ""
+
+
 def find_licences(documents: DataFrame, model: LicenceModel, id_col: str = "doc_id", text_col: str = "text",
                   agreement: float = 0.75) -> DataFrame:
     """(id, paragraph, licence, chance, agreement) for each paragraph that states a licence.
 
     ``agreement`` is the largest share of word pairs that a wording and the paragraph, whichever is shorter, have
-    in common; below the given one the licence is ``unknown``.  Null and empty texts state none.  Repeated rows give repeated findings;
-    other columns are ignored.
+    in common; below the given one, or if the text names another licence or version, the licence is ``unknown``.
+    Null and empty texts state none.  Repeated rows give repeated findings; other columns are ignored.
     """
     found = _judged(_featured(paragraphs(documents, id_col, text_col).withColumn("family", F.lit(NONE))), model).where(
-        F.col("chance") > model.least).select("id", "paragraph", "found", "chance", F.col("pairs").alias("held"))
+        F.col("chance") > model.least)
+    own = F.concat_ws(" ", "words")
+    around = F.concat_ws(" ", _words(F.col("before")), "words", _words(F.col("after")))
+    found = found.select("id", "paragraph", "found", "chance", F.col("pairs").alias("held"), own.alias("own"),
+                         F.when(own.rlike(_STATED), own).otherwise(around).alias("around"))
     wordings = documents.sparkSession.createDataFrame(
-        [(family, text) for family, texts in WORDINGS.items() for text in texts], "found string, wording string")
-    pairs = F.array_distinct(_pairs(_words(F.col("wording"))))
-    wordings = wordings.select("found", pairs.alias("pairs")).groupBy("found").agg(F.collect_list("pairs").alias("wordings"))
-    shares = F.transform("wordings", lambda w: F.size(F.array_intersect(w, "held")) / F.least(F.size(w), F.greatest(F.size("held"), F.lit(4))))
-    named = found.join(F.broadcast(wordings), "found").withColumn("agreement", F.array_max(shares))
-    licence = F.when(F.col("agreement") >= agreement, F.col("found")).otherwise(UNKNOWN)
-    best = F.max_by(F.struct(licence.alias("licence"), "chance", "agreement"), F.struct("agreement", "chance"))
+        [(family, text, _name_needed(family, text)) for family, texts in WORDINGS.items() for text in texts],
+        "family string, wording string, name string")
+    wordings = wordings.select("family", "name", F.array_distinct(_pairs(_words(F.col("wording")))).alias("pairs"))
+    share = F.size(F.array_intersect("pairs", "held")) / F.least(F.size("pairs"), F.greatest(F.size("held"), F.lit(4)))
+    compared = found.crossJoin(F.broadcast(wordings)).withColumn("agreement", share)
+    named = compared.withColumn("confirmed", (F.col("agreement") >= agreement) & F.regexp_like("around", F.col("name")))
+    licence = F.when(F.col("confirmed"), F.col("family")).otherwise(UNKNOWN)
+    # Of equal wordings, one that the text itself names goes first, then the model's choice.
+    best = F.max_by(F.struct(licence.alias("licence"), "chance", "agreement"), F.struct(
+        "confirmed", "agreement", F.regexp_like("own", F.col("name")), F.col("family") == F.col("found"), "chance"))
     # Overlapping pieces of one paragraph tell one finding, the one that agrees best.
     return named.groupBy("id", "paragraph").agg(best.alias("best")).select(F.col("id").alias(id_col), "paragraph", "best.*")
 
