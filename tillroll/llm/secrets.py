@@ -3,7 +3,9 @@
 The patterns catch keyword assignments, access key ids and long hexadecimal
 runs.  Everything else is left to two character Markov models, one of random
 strings and one of ordinary identifiers: a token is a secret if the first
-explains it better by a clear margin of log-likelihood.
+explains it better by a clear margin of log-likelihood.  Tokens without digits may be
+identifiers or paths in a style the ordinary words lack, so their letters are judged in
+lower case, by a margin that long ordinary words stay below.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from __future__ import annotations
 import re
 import string
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -78,9 +81,37 @@ def ordinary_samples(documents: DataFrame, id_col: str = "doc_id", text_col: str
     return sorted(r["word"] for r in words.orderBy(F.xxhash64("word"), "word").limit(most_words).collect())
 
 
-def log_ratios(random_strings: Iterable[str], ordinary: Iterable[str]) -> np.ndarray:
-    """What each pair of neighbouring characters says for a random string against an ordinary one."""
-    return transition_model(random_strings) - transition_model(ordinary)
+class Ratios(NamedTuple):
+    """What each pair of neighbouring characters says for a random string against an ordinary one.
+
+    ``plain_margin`` is what tokens without digits have to exceed.
+    """
+
+    pairs: np.ndarray
+    plain_margin: float
+
+
+def _score(token: str, pairs: np.ndarray) -> float:
+    codes = _codes(token)
+    return float(pairs[codes[:-1], codes[1:]].sum())
+
+
+def _has_digit(token: str) -> bool:
+    return any(c.isdigit() for c in token)
+
+
+def _letters(token: str) -> str:
+    return "".join(c for c in token.lower() if c.isalpha())
+
+
+def log_ratios(random_strings: Iterable[str], ordinary: Iterable[str], least_margin: float = 12.0) -> Ratios:
+    """Compare the two models; half of the ordinary words, joined to long ones, set the margin by a model of the others."""
+    ordinary = list(ordinary)
+    chance = transition_model(random_strings)
+    plain = [_letters(w) for w in ordinary if not _has_digit(w)]
+    unseen, pairs = plain[1::2], chance - transition_model(plain[::2])
+    scores = [_score("".join(unseen[i : i + 3]), pairs) for i in range(0, len(unseen), 3)]
+    return Ratios(chance - transition_model(ordinary), max(least_margin, float(np.quantile(scores, 0.999)) if scores else 0.0))
 
 
 def _pattern_spans(text: str) -> list[tuple[int, int, int]]:
@@ -93,26 +124,25 @@ def _pattern_spans(text: str) -> list[tuple[int, int, int]]:
     return found + [(m.start(), 2, m.end()) for m in HEX_RUN.finditer(text)]
 
 
-def find_spans(text: str | None, ratios: np.ndarray, margin: float = 12.0) -> list[tuple[str, int, int]]:
+def find_spans(text: str | None, ratios: Ratios, margin: float = 12.0) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret in code points, by start and then kind."""
     text = text or ""
     found = _pattern_spans(text)
     known = list(found)
     for m in CANDIDATE.finditer(text):
         token = m[0]
-        # Rulers, repeated letters and plain words are no keys, whatever the models make of them.
-        if len(set(token)) < 8 or not any(c.isdigit() for c in token):
+        # Rulers and repeated letters are no keys, whatever the models make of them.
+        if len(set(token)) < 8:
             continue
         if any(start < m.end() and m.start() < end for start, _, end in known):
             continue
-        codes = _codes(token)
-        if ratios[codes[:-1], codes[1:]].sum() > margin:
+        if _score(token, ratios.pairs) > margin and (_has_digit(token) or _score(_letters(token), ratios.pairs) > ratios.plain_margin):
             found.append((m.start(), 3, m.end()))
     names = (*PATTERN_KINDS, RANDOM_KIND)
     return [(names[kind], start, end) for start, kind, end in sorted(found)]
 
 
-def secret_spans(text: Column, ratios: np.ndarray, margin: float = 12.0) -> Column:
+def secret_spans(text: Column, ratios: Ratios, margin: float = 12.0) -> Column:
     """Array of (kind, start, end) for each text; empty for null and empty texts."""
 
     @F.pandas_udf(SPANS)
@@ -138,7 +168,7 @@ def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
         spans, start, step, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))))
 
 
-def scan_secrets(documents: DataFrame, ratios: np.ndarray, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan_secrets(documents: DataFrame, ratios: Ratios, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, spans, the number of each pattern's spans and a digest of those spans.
 
     Null and empty texts have no spans.  Repeated rows are each scanned; other columns are ignored.
@@ -156,7 +186,7 @@ def scan_secrets(documents: DataFrame, ratios: np.ndarray, id_col: str = "doc_id
                         listed(F.col("found")).alias("spans"), of(RANDOM_KIND))
 
 
-def redact_secrets(documents: DataFrame, ratios: np.ndarray, text_col: str = "text") -> DataFrame:
+def redact_secrets(documents: DataFrame, ratios: Ratios, text_col: str = "text") -> DataFrame:
     """The documents with secrets replaced in their texts; every other column stays."""
     found = documents.withColumn("_spans", secret_spans(F.col(text_col), ratios))
     return found.withColumn(text_col, redacted(F.col(text_col), F.col("_spans"))).drop("_spans")
