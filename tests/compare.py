@@ -9,14 +9,14 @@ from pathlib import Path
 
 import duckdb
 
-from tillroll.sources.schemas import TABLE_NAMES
+from tillroll.sources.schemas import ALL_SCHEMAS
 
 SQL_DIR = Path(__file__).resolve().parents[1] / "tillroll" / "plans" / "sql"
 
 
 def duckdb_rows(root: Path, sql: str) -> list[tuple]:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in ALL_SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     return con.execute(sql).fetchall()
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.columns import DEFAULT_TITLE_BOUNDS
 from tillroll.operators.keywords import STOP_WORDS
-from tillroll.plans import approx, customers, mining, products, quality, sales
+from tillroll.plans import activity, approx, customers, mining, products, quality, sales
 from tillroll.session import stored
 from tillroll.sources.csv_export import save_result
 from tillroll.sources.schemas import TABLE_NAMES
@@ -404,6 +404,20 @@ def buyer_churn_risk(spark: SparkSession, root: str, cutoff: dt.datetime = dt.da
     return mining.buyer_churn_risk(*_t(spark, root, "invoice", "buyer"), cutoff=cutoff, horizon=horizon)
 
 
+# Activity ------------------------------------------------------------------------
+
+def purchase_click_attribution(spark: SparkSession, root: str, window: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
+    return activity.purchase_click_attribution(*_t(spark, root, "events"), window=window)
+
+
+def trailing_spend(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
+    return activity.trailing_spend(*_t(spark, root, "invoice"), days=days)
+
+
+def active_buyers_per_day(spark: SparkSession, root: str) -> DataFrame:
+    return activity.active_buyers_per_day(*_t(spark, root, "invoice", "buyer"))
+
+
 # Approximate summaries ---------------------------------------------------------
 
 def approx_distinct_buyers_per_month(spark: SparkSession, root: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Declared schemas of the six store tables.
+"""Declared schemas of the six store tables, and of what people do on the store's site.
 
 The schema is fixed and external: every job reads a table through these
 declarations, so a file with a missing column or a column that will not cast
@@ -66,6 +66,27 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES = tuple(TABLE_SCHEMAS)
 
+SITE_SCHEMAS: dict[str, T.StructType] = {
+    "events": T.StructType([
+        T.StructField("event_id", BIGINT),
+        T.StructField("ts", TS),
+        T.StructField("user_id", BIGINT),
+        T.StructField("event_type", TEXT),
+        T.StructField("value", T.DoubleType()),
+        T.StructField("props", TEXT),
+    ]),
+    "signup": T.StructType([
+        T.StructField("signup_id", BIGINT),
+        T.StructField("signed_up_at", TS),
+        T.StructField("first_name", TEXT),
+        T.StructField("last_name", TEXT),
+        T.StructField("email", TEXT),
+        T.StructField("postal_code", TEXT),
+    ]),
+}
+
+ALL_SCHEMAS = TABLE_SCHEMAS | SITE_SCHEMAS
+
 # References between tables: (table, column, referenced table, referenced key).
 REFERENCES = (
     ("invoice", "customer_id", "buyer", "customer_id"),

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.schemas import TABLE_SCHEMAS
+from tillroll.sources.schemas import ALL_SCHEMAS, TABLE_SCHEMAS
 
 
 class SchemaMismatch(ValueError):
@@ -22,7 +22,7 @@ def conform(df: DataFrame, name: str) -> DataFrame:
     Casts to the type a column already has are removed by the optimizer, so
     column pruning and filter pushdown still reach the Parquet scan.
     """
-    schema = TABLE_SCHEMAS[name]
+    schema = ALL_SCHEMAS[name]
     present = {c.lower() for c in df.columns}
     missing = [f.name for f in schema.fields if f.name.lower() not in present]
     if missing:
@@ -35,7 +35,7 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one store table from ``<root>/<name>.parquet``."""
+    """Read one table from ``<root>/<name>.parquet``."""
     return conform(spark.read.parquet(table_path(root, name)), name)
 
 
