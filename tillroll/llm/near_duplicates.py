@@ -82,17 +82,21 @@ def _described(documents: DataFrame, id_col: str, text_col: str, shingle: int, p
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, digests, counted, begins, seen = [], [], [np.empty(0, np.uint64)], [0], set()
-            for tokens in shingle_sets(batch.column(1), shingle):
-                sizes.append(len(tokens))
-                digests.append(_digest(tokens))
-                counted.append(tokens[:0] if digests[-1] in seen else tokens[: np.searchsorted(tokens, upto)])
-                seen.add(digests[-1])
-                begins.append(begins[-1] + len(counted[-1]))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()),
-                 pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(np.concatenate(counted).view(np.int64)))],
-                ["id", "size", "digest", "counted"])
+            seen = set()
+            for at in range(0, len(batch), 1000):  # a batch's hashes take several times the room of its texts
+                part = batch.slice(at, 1000)
+                sizes, digests, counted, begins = [], [], [np.empty(0, np.uint64)], [0]
+                for tokens in shingle_sets(part.column(1), shingle):
+                    sizes.append(len(tokens))
+                    digests.append(_digest(tokens))
+                    # The slice is copied, or it would keep all hashes of the text.
+                    counted.append(tokens[:0] if digests[-1] in seen else tokens[: np.searchsorted(tokens, upto)].copy())
+                    seen.add(digests[-1])
+                    begins.append(begins[-1] + len(counted[-1]))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.int64()),
+                     pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(np.concatenate(counted).view(np.int64)))],
+                    ["id", "size", "digest", "counted"])
 
     return documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text")).mapInArrow(
         describe, "id long, size long, digest long, counted array<long>")
