@@ -10,14 +10,16 @@ order, or a folder of files where the result grows with the store) and returned.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.functions.columns import DEFAULT_TITLE_BOUNDS
 from tillroll.operators.keywords import STOP_WORDS
-from tillroll.plans import activity, approx, customers, mining, products, quality, sales
-from tillroll.session import stored
+from tillroll.plans import activity, approx, customers, identity, mining, products, quality, sales, summaries
+from tillroll.session import checkpoint_root, stored
 from tillroll.sources.csv_export import save_result
 from tillroll.sources.schemas import TABLE_NAMES
 from tillroll.sources.store import read_table
@@ -418,6 +420,41 @@ def active_buyers_per_day(spark: SparkSession, root: str) -> DataFrame:
     return activity.active_buyers_per_day(*_t(spark, root, "invoice", "buyer"))
 
 
+def buyer_identity_match(spark: SparkSession, root: str, max_edits: int = 2) -> DataFrame:
+    return identity.buyer_identity_match(*_t(spark, root, "buyer", "signup"), max_edits=max_edits)
+
+
+def next_genre_sequences(spark: SparkSession, root: str, min_support: float = 0.3) -> DataFrame:
+    return mining.next_genre_sequences(*_t(spark, root, "invoice_line", "invoice", "buyer", "track", "genre"), min_support=min_support)
+
+
+# Stored summaries ----------------------------------------------------------------
+
+def _new_table(spark: SparkSession, name: str) -> str:
+    """A new folder in the session's shared checkpoint folder."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def monthly_sales_refresh(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2025, 7, 1),
+                          table_path: str | None = None) -> DataFrame:
+    """Store the monthly sales known at ``cutoff``, then refresh them with the invoices recorded since.
+
+    The table is written to ``table_path``, by default a new folder in the shared checkpoint folder.
+    """
+    table_path = table_path or _new_table(spark, "monthly-sales")
+    invoice, = _t(spark, root, "invoice")
+    known = F.col("recorded_at") < F.lit(cutoff).cast("timestamp_ntz")
+    summaries.store_monthly_sales(invoice.where(known), table_path)
+    return summaries.refresh_monthly_sales(invoice, invoice.where(~known), table_path)
+
+
+def buyer_reach(spark: SparkSession, root: str, summary_path: str | None = None) -> DataFrame:
+    """Store sketches of each day's buyers by country, and answer every run of months from them alone."""
+    summary_path = summary_path or _new_table(spark, "buyer-reach")
+    summaries.store_reach(*_t(spark, root, "invoice"), summary_path)
+    return summaries.reach_by_period(spark.read.parquet(summary_path))
+
+
 # Approximate summaries ---------------------------------------------------------
 
 def approx_distinct_buyers_per_month(spark: SparkSession, root: str) -> DataFrame:
