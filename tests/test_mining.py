@@ -5,11 +5,13 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import money, table
+from tests.compare import duckdb_rows
 from tillroll import jobs
 from tillroll.plans import mining, quality
 from tillroll.sources.store import read_table
@@ -102,3 +104,52 @@ def test_churn_ranks_and_calibrates(spark, data_dir, folder):
     known = invoice.where("invoice_date < '2025-07-01' and recorded_at < '2025-07-01'").drop("billing_city")
     again = mining.buyer_churn_risk(known.withColumn("billing_city", F.lit(None)), read_table(spark, root, "buyer")).toPandas().set_index("customer_id")
     assert (again.churn_probability - got.churn_probability.loc[again.index]).abs().max() < 1e-9
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "sf0.1"])
+def test_value_forecast_beats_repeating_the_last_half_year(spark, data_dir, folder):
+    root, cutoff, half_year = str(data_dir / folder), dt.datetime(2025, 7, 1), dt.timedelta(days=180)
+    got = jobs.buyer_value_forecast(spark, root).toPandas().set_index("customer_id")
+    invoice = read_table(spark, root, "invoice")
+
+    def spend(rows, begin):
+        date, start = F.col("invoice_date"), F.lit(begin).cast("timestamp_ntz")
+        found = rows.where((date >= start) & (date < start + F.lit(half_year))).groupBy("customer_id").agg(F.sum("total").cast("double").alias("s"))
+        return found.toPandas().set_index("customer_id").s.reindex(got.index).fillna(0)
+
+    known = invoice.where("invoice_date < '2025-07-01' and recorded_at < '2025-07-01'")
+    actual, before = spend(invoice, cutoff), spend(known, cutoff - half_year)
+    assert (got.expected_spend >= 0).all()
+    assert ((got.expected_spend - actual) ** 2).mean() <= 0.8 * ((before - actual) ** 2).mean()
+    again = mining.buyer_value_forecast(known, read_table(spark, root, "buyer")).toPandas().set_index("customer_id")
+    assert (again.expected_spend - got.expected_spend).abs().max() < 1e-6
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_next_genres_equal_following_every_buyer(spark, data_dir, folder):
+    root = str(data_dir / folder)
+    rows = duckdb_rows(data_dir / folder, """
+        SELECT DISTINCT i.customer_id, i.invoice_date, g.name FROM invoice_line l JOIN invoice i USING (invoice_id) JOIN buyer b USING (customer_id)
+        JOIN track t USING (track_id) JOIN genre g USING (genre_id) WHERE g.name IS NOT NULL""")
+    bought = defaultdict(lambda: defaultdict(list))
+    for customer, date, genre in sorted(rows):
+        bought[customer][genre].append(date)
+    level = defaultdict(dict)
+    for customer, genres in bought.items():
+        for genre, dates in genres.items():
+            level[genre,][customer] = dates[0]
+    names, followers = {g for genres in bought.values() for g in genres}, {}
+    while level := {s: at for s, at in level.items() if len(at) / len(bought) >= 0.3}:
+        followers |= {s: len(at) for s, at in level.items()}
+        grown = defaultdict(dict)
+        for sequence, at in level.items():
+            for genre in names:
+                for customer, end in at.items():
+                    later = [d for d in bought[customer].get(genre, []) if d > end]
+                    if later:
+                        grown[*sequence, genre][customer] = min(later)
+        level = grown
+    expected = {(s[:-1], s[-1]): (n, n / len(bought), n / followers[s[:-1]]) for s, n in followers.items() if len(s) > 1}
+    found = jobs.next_genre_sequences(spark, root).collect()
+    assert {(tuple(r["earlier_genres"]), r["next_genre"]): tuple(r)[2:] for r in found} == expected
+    assert len(found) == len(expected)

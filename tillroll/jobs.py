@@ -406,6 +406,10 @@ def buyer_churn_risk(spark: SparkSession, root: str, cutoff: dt.datetime = dt.da
     return mining.buyer_churn_risk(*_t(spark, root, "invoice", "buyer"), cutoff=cutoff, horizon=horizon)
 
 
+def buyer_value_forecast(spark: SparkSession, root: str, cutoff: dt.datetime = dt.datetime(2025, 7, 1), horizon: int = 180) -> DataFrame:
+    return mining.buyer_value_forecast(*_t(spark, root, "invoice", "buyer"), cutoff=cutoff, horizon=horizon)
+
+
 # Activity ------------------------------------------------------------------------
 
 def purchase_click_attribution(spark: SparkSession, root: str, window: dt.timedelta = dt.timedelta(hours=24)) -> DataFrame:
