@@ -80,6 +80,17 @@ def test_linked_sets_share_a_digest(percent):
             assert np.intersect1d(range_digests(tokens, percent), range_digests(other, percent)).size
 
 
+@pytest.mark.parametrize("percent", [80, 90])
+def test_unrelated_sets_share_no_digest(percent):
+    draw = np.random.default_rng(8)
+    seen = set()
+    for size in (5, 12, 20, 40, 80, 200):
+        for _ in range(200):
+            digests = set(range_digests(np.sort(draw.integers(0, 2**64, size, np.uint64)), percent).tolist())
+            assert not digests & seen
+            seen |= digests
+
+
 def test_tree_finds_the_groups_of_every_pair():
     draw = np.random.default_rng(5)
     base = [np.unique(draw.integers(0, 400, int(draw.integers(5, 80)))) for _ in range(40)]

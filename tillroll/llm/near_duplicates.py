@@ -48,8 +48,14 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
         yield np.unique(shingle_hashes(words[a:b], size))
 
 
-def range_digests(tokens: np.ndarray, percent: int) -> np.ndarray:
-    """Digests of which two sets that are linked but not equal share one at least."""
+def range_digests(tokens: np.ndarray, percent: int, ways: int = 32) -> np.ndarray:
+    """Digests of which two sets that are linked but not equal share one at least.
+
+    The hashes are cut into more ranges than two linked sets can differ in tokens.  A set that has tokens in more
+    ranges than that agrees with any set linked to it in one of them, whose digest both have.  A set with too many
+    empty ranges is cut in another way as well, until one way fits: a set linked to it either fits an earlier way,
+    which both have digests of, or goes on to the same one.
+    """
     n, out = len(tokens), []
     if not n:
         return tokens
@@ -61,12 +67,17 @@ def range_digests(tokens: np.ndarray, percent: int) -> np.ndarray:
             continue
         ranges = differences + 2 + differences // 8
         edges = np.arange(1, ranges, dtype=np.uint64) * np.uint64(2**64 // ranges)
-        begin = np.concatenate([[0], np.searchsorted(tokens, edges)])
-        filled = np.flatnonzero(np.diff(begin, append=n))
-        sums = np.add.reduceat(tokens, begin[filled])
-        out.append(mixed(sums + mixed(filled.astype(np.uint64) + np.uint64(level << 32))))
-        if len(filled) <= differences:
-            # Too many empty ranges for the argument above: such sets all meet.
+        dealt = tokens
+        for way in range(ways):
+            begin = np.concatenate([[0], np.searchsorted(dealt, edges)])
+            filled = np.flatnonzero(np.diff(begin, append=n))
+            sums = np.add.reduceat(dealt, begin[filled])
+            out.append(mixed(sums + mixed(filled.astype(np.uint64) + np.uint64((level << 32) + (way << 48)))))
+            if len(filled) > differences:
+                break
+            dealt = np.sort(mixed(dealt + np.uint64(1)))
+        else:
+            # No way fits, which chance alone hardly brings about: such sets all meet.
             out.append(mixed(np.array([level], np.uint64)))
     return np.concatenate(out) if out else tokens[:0]
 
