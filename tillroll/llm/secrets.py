@@ -33,9 +33,22 @@ PATTERN_KINDS = ("assign", "access", "hex")
 RANDOM_KIND = "random"
 
 ALPHABET = string.ascii_letters + string.digits + "+/_-"
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+#: Keys that services hand out have 16 characters or more; shorter strings say too little either way.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_-]{16,}")
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
+#: Labelled examples of how names and paths are written in code, which a corpus of prose may lack.
+IDENTIFIERS = (
+    "kubernetes_cluster_manifest_v1 max_retry_count_per_request user_profile_settings_page_2 read_csv_into_table_v3 "
+    "get_connection_from_pool test_parser_handles_empty_input load_balancer_health_check monthly_report_2023_final_version "
+    "MAX_BUFFER_SIZE_BYTES DEFAULT_CONNECTION_TIMEOUT_MS HTTP_STATUS_NOT_FOUND_404 ENABLE_EXPERIMENTAL_FEATURES "
+    "getElementByIdentifier parseJsonResponseBody HttpRequestHandlerFactory AbstractServiceProviderBean convertUtf8ToBase64String "
+    "isUserLoggedInToday2 XmlDocumentBuilderFactory UserAccountController3 handleButtonClickEvent calculateTotalPriceWithTax "
+    "src/main/java/org/project/util/StringHelper src/components/navigation/HeaderMenu /usr/local/share/applications/config "
+    "/home/user/documents/reports/2022/summary lib/python3/site-packages/package/module tests/unit/services/test_order_service "
+    "docs/getting-started/installation-guide node_modules/library-name/dist/index assets/images/background-large-1920x1080 "
+    "release-candidate-2021-11-30 feature/add-payment-provider-support data-driven-decision-making application-server-north-1").split()
+
 _CODE = np.full(128, len(ALPHABET), np.int64)
 _CODE[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 
@@ -76,7 +89,9 @@ def ordinary_samples(documents: DataFrame, id_col: str = "doc_id", text_col: str
     Words of 8 characters and more count, but for those that hold what the patterns find.
     """
     some = bounded_sample(documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "id", most_documents)
-    word = F.explode(F.regexp_extract_all("text", F.lit(r"[A-Za-z0-9+/_-]{8,}"), F.lit(0))).alias("word")
+    # Values assigned to a keyword may be keys themselves.
+    text = F.regexp_replace("text", "(?i)" + ASSIGNMENT.pattern, " ")
+    word = F.explode(F.regexp_extract_all(text, F.lit(r"[A-Za-z0-9+/_-]{8,}"), F.lit(0))).alias("word")
     words = some.select(word).where(~F.col("word").rlike("[0-9a-f]{32}|AKIA[A-Z0-9]{12}")).distinct()
     return sorted(r["word"] for r in words.orderBy(F.xxhash64("word"), "word").limit(most_words).collect())
 
@@ -92,8 +107,9 @@ class Ratios(NamedTuple):
 
 
 def _score(token: str, pairs: np.ndarray) -> float:
+    """Sum over the pairs of neighbours; one that repeats counts once, so rulers and repeated letters say little."""
     codes = _codes(token)
-    return float(pairs[codes[:-1], codes[1:]].sum())
+    return float(pairs.ravel()[np.unique(codes[:-1] * len(pairs) + codes[1:])].sum())
 
 
 def _has_digit(token: str) -> bool:
@@ -114,6 +130,11 @@ def log_ratios(random_strings: Iterable[str], ordinary: Iterable[str], least_mar
     return Ratios(chance - transition_model(ordinary), max(least_margin, float(np.quantile(scores, 0.999)) if scores else 0.0))
 
 
+def corpus_ratios(documents: DataFrame, weight: int = 30, **columns: str) -> Ratios:
+    """Ratios for the documents at hand: ordinary is what they hold, and ``IDENTIFIERS``, counted ``weight`` times."""
+    return log_ratios(random_samples(), ordinary_samples(documents, **columns) + list(IDENTIFIERS) * weight)
+
+
 def _pattern_spans(text: str) -> list[tuple[int, int, int]]:
     found = []
     lower = text.lower()
@@ -131,8 +152,7 @@ def find_spans(text: str | None, ratios: Ratios, margin: float = 12.0) -> list[t
     known = list(found)
     for m in CANDIDATE.finditer(text):
         token = m[0]
-        # Rulers and repeated letters are no keys, whatever the models make of them.
-        if len(set(token)) < 8:
+        if not _letters(token):  # numbers alone are dates, amounts or accounts
             continue
         if any(start < m.end() and m.start() < end for start, _, end in known):
             continue
@@ -195,4 +215,4 @@ def redact_secrets(documents: DataFrame, ratios: Ratios, text_col: str = "text")
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Scan the whole texts of the corpus, with ordinary words learned from the corpus itself."""
     documents = spark.read.parquet(f"{folder}/documents.parquet")
-    return scan_secrets(documents, log_ratios(random_samples(), ordinary_samples(documents)))
+    return scan_secrets(documents, corpus_ratios(documents))
