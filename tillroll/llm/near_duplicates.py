@@ -173,9 +173,11 @@ def _links_within(sets: DataFrame, percent: int, typical: int = 8) -> DataFrame:
     return sets.groupBy("root", "block").applyInPandas(join, "root long, block int, a long, b long, typical boolean")
 
 
-def _links_across(sets: DataFrame, visitors: DataFrame, blocks: DataFrame, percent: int, visitors_at_once: int) -> DataFrame:
+def _links_across(sets: DataFrame, visitors: DataFrame, blocks: DataFrame, percent: int, block_tokens: int) -> DataFrame:
     """(a, b) of links between ``visitors`` (root, digest) and the sets of all other blocks of their neighbourhood."""
-    lots = visitors.groupBy("root").agg(F.ceil(F.count("*") / visitors_at_once).cast("int").alias("lots"))
+    # As many lots as keep the shingles of each below those of a block; every host meets each lot.
+    lots = sets.select("root", "digest", F.size("tokens").alias("size")).join(visitors, ["root", "digest"]).groupBy("root").agg(
+        F.ceil(F.sum("size") / block_tokens).cast("int").alias("lots"))
     guests = sets.join(visitors, ["root", "digest"]).join(lots, "root").join(blocks, "root").select(
         "root", F.col("block").alias("home"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
         F.pmod("digest", F.col("lots")).cast("int").alias("lot"), "digest", "tokens").where("block <> home")
@@ -193,7 +195,7 @@ def _links_across(sets: DataFrame, visitors: DataFrame, blocks: DataFrame, perce
 
 
 def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int = 80, id_col: str = "doc_id",
-                          text_col: str = "text", block_tokens: int = 2_000_000, visitors_at_once: int = 1000) -> DataFrame:
+                          text_col: str = "text", block_tokens: int = 4_000_000) -> DataFrame:
     """One row per document: its id, the number of its distinct shingles, and its group.
 
     Words are runs without blanks, A-Z lower-cased; a text with fewer than ``shingle`` words is one
@@ -213,11 +215,13 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
     if large.isEmpty():
         links = _links_within(sets, percent).select("a", "b")
     else:
-        sets = sets.transform(stored)
+        # Only neighbourhoods of several blocks go through the steps between blocks.
+        single = _links_within(sets.join(large.select("root"), "root", "left_anti"), percent).select("a", "b")
+        sets = sets.join(large.select("root"), "root", "left_semi").transform(stored)
         within = _links_within(sets, percent).transform(stored)
         visitors = within.where("typical").join(large, "root").select("root", F.col("a").alias("digest"))
-        links = within.select("a", "b").unionAll(
-            _links_across(sets, visitors, large, percent, visitors_at_once)).transform(stored)
+        links = within.select("a", "b").unionAll(single).unionAll(
+            _links_across(sets, visitors, large, percent, block_tokens)).transform(stored)
         # What is still apart from the largest group of its neighbourhood meets every other block.
         joined = connected_components(links).withColumnRenamed("node", "a").withColumnRenamed("root", "group")
         grouped = within.join(large, "root").join(joined, "a", "left").select(
@@ -225,7 +229,7 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, percent: int =
         counts = grouped.groupBy("root", "group").count()
         main = counts.groupBy("root").agg(F.max_by("group", F.struct("count", "group")).alias("main"))
         apart = grouped.join(main, "root").where("group <> main").select("root", F.col("a").alias("digest"))
-        links = links.unionAll(_links_across(sets, apart, large, percent, visitors_at_once))
+        links = links.unionAll(_links_across(sets, apart, large, percent, block_tokens))
     joined = connected_components(links).select(F.col("node").alias("digest"), F.col("root").alias("joined"))
     groups = distinct.join(joined, "digest", "left").select(
         "digest", "id", F.coalesce("joined", "digest").alias("joined"))
