@@ -33,6 +33,11 @@ def test_near_pairs_misses_none(spark):
         assert found == {(g, *sorted((a, b))) for g, a in names for h, b in names if g == h and a < b and edits(a, b) <= most}
 
 
+def test_parts_of_names_are_not_sent_to_all_tasks(spark):
+    names = spark.createDataFrame([("x", "anna berg"), ("x", "ana berg")], "place string, name string")
+    assert "Broadcast" not in near_pairs(names, "place", "name", 2)._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_people_match_comparing_every_pair(spark, data_dir, folder):
     root = str(data_dir / folder)

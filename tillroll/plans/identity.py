@@ -17,8 +17,8 @@ def near_pairs(names: DataFrame, group: str, name: str, max_edits: int) -> DataF
     """(left, right) names of one group that are at most ``max_edits`` insertions, deletions or replacements apart.
 
     A name is cut into one part more than edits are allowed, so at least one part is found unchanged in the other
-    name, shifted by ``max_edits`` places at most.  Only pairs that share such a part are compared.  ``names`` has
-    distinct rows.
+    name.  It is looked for only where the edits before and behind it can have moved it.  Only pairs that share such a
+    part are compared.  ``names`` has distinct rows.
     """
     parts = max_edits + 1
 
@@ -32,10 +32,14 @@ def near_pairs(names: DataFrame, group: str, name: str, max_edits: int) -> DataF
         group, F.col("name").alias("left"), "size", "part", F.expr("substring(name, first + 1, last - first)").alias("text"))
     # Names of the same length or up to max_edits shorter are looked for.
     asked = numbered.withColumn("own", size).withColumn("size", F.explode(F.sequence(F.greatest(size - max_edits, F.lit(0)), size)))
-    asked = asked.withColumns(ends).withColumn("at", F.explode(F.sequence(F.col("first") - max_edits, F.col("first") + max_edits))).where(
+    # One edit at most for each part before it, and for each part behind it.
+    behind, longer = max_edits - part, F.col("own") - size
+    least, most = F.greatest(-part, longer - behind), F.least(part, longer + behind)
+    asked = asked.withColumns(ends).where(least <= most).withColumn("at", F.explode(F.sequence(F.col("first") + least, F.col("first") + most))).where(
         "at >= 0 and at + last - first <= own").select(
         group, F.col("name").alias("right"), "size", "part", F.expr("substring(name, at + 1, last - first)").alias("text")).distinct()
-    pairs = cut.join(asked, [group, "size", "part", "text"]).where("left <> right").select(group, "left", "right").distinct()
+    # There are many more parts than names, which size estimates miss: neither side may be sent to all tasks.
+    pairs = cut.join(asked.hint("merge"), [group, "size", "part", "text"]).where("left <> right").select(group, "left", "right").distinct()
     return pairs.where(F.levenshtein("left", "right", max_edits) >= 0)
 
 
