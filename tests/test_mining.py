@@ -7,6 +7,7 @@ import itertools
 import random
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -153,3 +154,26 @@ def test_next_genres_equal_following_every_buyer(spark, data_dir, folder):
     found = jobs.next_genre_sequences(spark, root).collect()
     assert {(tuple(r["earlier_genres"]), r["next_genre"]): tuple(r)[2:] for r in found} == expected
     assert len(found) == len(expected)
+
+
+def test_followers_of_packed_histories():
+    choose = random.Random(8)
+    # Made-up purchases: the second of three buyers has most of them, more than a packed row is meant to hold.
+    rows = sorted((c, choose.randint(0, 60), choose.randint(0, 3)) for c, n in ((5, 4), (6, 90), (9, 12)) for _ in range(n))
+    batches = [pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows[at:at + 7])], ["customer_id", "moment", "number"])
+               for at in range(0, len(rows), 7)]
+    packed = list(mining.packed_histories(iter(batches), most=10))
+    assert 1 < len(packed) <= 3
+
+    def follows(customer: int, sequence: tuple[int, ...]) -> bool:
+        end = -1
+        for number in sequence:
+            end = min((m for c, m, n in rows if c == customer and n == number and m > end), default=None)
+            if end is None:
+                return False
+        return True
+
+    for length in (1, 2, 5):
+        sequences = list(itertools.product(range(4), repeat=length))
+        counts = next(mining.follower_counts(sequences)(iter(packed))).to_pydict()
+        assert counts["buyers"] == [sum(follows(c, s) for c in (5, 6, 9)) for s in sequences]
