@@ -213,3 +213,20 @@ def test_weekday_labels_are_padded(spark):
     rows = [(1, "2024-01-01", "1.00", "X"), (1, "2024-01-03", "1.00", "X"), (1, "2024-01-03", "1.00", "X")]
     got = {r.invoice_day: r.invoice_percentage for r in sales.weekday_invoice_share(invoices(spark, rows)).collect()}
     assert got == {"Monday   ": Decimal("33.33"), "Wednesday": Decimal("66.67")}
+
+
+def test_cube_counts_customers_and_invoices_once(spark):
+    i = invoices(spark, [(1, "2024-01-01", "1.00", None), (1, "2024-02-01", "1.00", None), (2, "2025-01-01", "1.00", "Peru")])
+    lines = table(spark, "invoice_line", [{"invoice_id": n, "track_id": t, "unit_price": money("1.00"), "quantity": 2}
+                                          for n, t in ((1, 1), (1, 1), (1, 2), (2, 1), (3, 9))])
+    tracks = table(spark, "track", [{"track_id": t, "genre_id": t, "unit_price": money("1.00")} for t in (1, 2)])
+    genres = table(spark, "genre", [{"genre_id": 1, "name": "Rock"}, {"genre_id": 2, "name": "Jazz"}])
+    cube = sales.sales_cube(lines, i, tracks, genres)
+    found = {tuple(r)[:6]: tuple(r)[6:] for r in cube.collect()}
+    assert found[None, None, None, True, True, True] == (5, 10, money("10.00"), 3, 2)
+    assert found["2024", None, None, False, False, True] == (4, 8, money("8.00"), 2, 1)
+    assert found[None, None, "Rock", True, True, False] == (3, 6, money("6.00"), 2, 1)
+    assert found[None, None, None, True, True, False] == (1, 2, money("2.00"), 1, 1)
+    assert cube.count() == len(found)
+    # Lines are not copied for every subtotal and every distinct count.
+    assert "Expand" not in cube._jdf.queryExecution().executedPlan().toString()

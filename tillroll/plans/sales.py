@@ -220,20 +220,38 @@ def invoice_size_histogram(invoice: DataFrame, invoice_line: DataFrame) -> DataF
 def sales_cube(invoice_line: DataFrame, invoice: DataFrame, track: DataFrame, genre: DataFrame) -> DataFrame:
     """Lines, units, revenue, invoices and customers by year, billing country and genre, with all subtotals.
 
-    A dimension that is summed over is NULL and flagged, so a missing country or genre stays apart.  Lines
-    are added up per invoice and genre before the subtotals are formed.
+    A dimension that is summed over is NULL and flagged, so a missing country or genre stays apart.  An invoice
+    has one customer, so lines are added up per invoice first and then per customer, for every level of subtotal.
+    What is left to count at each level is one row for each customer.
     """
     names = track.select("track_id", "genre_id").dropDuplicates(["track_id"]).join(
         genre.select("genre_id", F.col("name").alias("genre_name")).dropDuplicates(["genre_id"]), "genre_id", "left")
-    per_track = invoice_line.groupBy("invoice_id", "track_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("units"), F.sum(line_revenue()).alias("revenue"))
-    per_invoice = per_track.join(names.select("track_id", "genre_name"), "track_id", "left").groupBy("invoice_id", "genre_name").agg(
-        *(F.sum(c).alias(c) for c in ("n", "units", "revenue")))
-    lines = per_invoice.join(invoice.select("invoice_id", "customer_id", "billing_country", year_label("invoice_date").alias("sales_year")),
-                             "invoice_id")
-    dims = {"sales_year": "all_years", "billing_country": "all_countries", "genre_name": "all_genres"}
-    return lines.cube(*dims).agg(
-        *((F.grouping(c) == 1).alias(flag) for c, flag in dims.items()),
+    sums = ["n", "units", "revenue"]
+    lines = invoice_line.select("invoice_id", "track_id", "quantity", line_revenue().alias("revenue")).join(
+        names.select("track_id", "genre_name"), "track_id", "left").repartition("invoice_id")
+    per_invoice = lines.groupBy("invoice_id", "genre_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("quantity").alias("units"), F.sum("revenue").alias("revenue"))
+    per_invoice = _with_subtotals(per_invoice, {"genre_name": "all_genres"}).groupBy("invoice_id", "genre_name", "all_genres").agg(
+        *(F.sum(c).alias(c) for c in sums))
+    # Repeated invoice rows repeat their lines, but are one invoice.
+    heads = invoice.select("invoice_id", "customer_id", "billing_country", year_label("invoice_date").alias("sales_year")).repartition(
+        "invoice_id").groupBy("invoice_id", "customer_id", "billing_country", "sales_year").agg(F.count(F.lit(1)).alias("times"))
+    dims = ["sales_year", "billing_country", "genre_name", "all_genres"]
+    per_customer = per_invoice.join(heads, "invoice_id").repartition("customer_id").groupBy("customer_id", *dims).agg(
+        *(F.sum(F.col(c) * F.col("times")).alias(c) for c in sums), F.count(F.lit(1)).alias("invoices"))
+    flags = ["all_years", "all_countries", "all_genres"]
+    per_customer = _with_subtotals(per_customer, {"sales_year": "all_years", "billing_country": "all_countries"}).groupBy(
+        "customer_id", *dims[:3], *flags).agg(*(F.sum(c).alias(c) for c in [*sums, "invoices"]))
+    return per_customer.groupBy(*dims[:3], *flags).agg(
         F.sum("n").cast("bigint").alias("number_of_lines"), F.sum("units").cast("bigint").alias("units_sold"),
-        F.sum("revenue").cast("decimal(38,2)").alias("line_revenue"), F.count_distinct("invoice_id").alias("invoices"),
-        F.count_distinct("customer_id").alias("customers"))
+        F.sum("revenue").cast("decimal(38,2)").alias("line_revenue"), F.sum("invoices").alias("invoices"),
+        F.count("customer_id").alias("customers"))
+
+
+def _with_subtotals(rows: DataFrame, flags: dict[str, str]) -> DataFrame:
+    """Each row once for every choice of dimensions to sum over; those are NULL and their flag is true."""
+    for dim, flag in flags.items():
+        kept = [c for c in rows.columns if c != dim]
+        each = F.array(F.struct(F.col(dim), F.lit(False).alias(flag)), F.struct(F.lit(None).cast(rows.schema[dim].dataType).alias(dim), F.lit(True).alias(flag)))
+        rows = rows.select(*kept, F.inline(each))
+    return rows
