@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import re
 from collections import defaultdict
 
 import pyarrow as pa
@@ -86,6 +87,15 @@ def test_forecast_beats_the_same_month_a_year_before(spark, data_dir, folder):
     assert (got - actual).abs().mean() <= (before - actual).abs().mean()
 
 
+@pytest.mark.parametrize("plan,others", [(mining.genre_demand_forecast, ("track", "genre"))])
+def test_no_task_keeps_a_sum_for_every_invoice(spark, monkeypatch, capsys, plan, others):
+    kept = []
+    monkeypatch.setattr(mining, "stored", lambda df: kept.append(df) or df)
+    plan(*(table(spark, name, []) for name in ("invoice_line", "invoice", *others)))
+    kept[0].explain("extended")
+    assert not re.search(r"Aggregate \[invoice_id#\d+L?, genre_id", capsys.readouterr().out)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
 def test_churn_ranks_and_calibrates(spark, data_dir, folder):
     root, cutoff = str(data_dir / folder), dt.datetime(2025, 7, 1)
