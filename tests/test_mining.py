@@ -87,7 +87,7 @@ def test_forecast_beats_the_same_month_a_year_before(spark, data_dir, folder):
     assert (got - actual).abs().mean() <= (before - actual).abs().mean()
 
 
-@pytest.mark.parametrize("plan,others", [(mining.genre_demand_forecast, ("track", "genre"))])
+@pytest.mark.parametrize("plan,others", [(mining.genre_demand_forecast, ("track", "genre")), (mining.buyer_taste_segments, ("buyer", "track"))])
 def test_no_task_keeps_a_sum_for_every_invoice(spark, monkeypatch, capsys, plan, others):
     kept = []
     monkeypatch.setattr(mining, "stored", lambda df: kept.append(df) or df)
