@@ -5,8 +5,9 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from tillroll.llm.near_duplicates import near_duplicate_groups, range_digests
+from tillroll.llm.near_duplicates import _among, _described, _not_alone, near_duplicate_groups, range_digests
 from tillroll.llm.signature_tree import SetJoin
 from tillroll.operators.components import connected_components
 
@@ -107,3 +108,19 @@ def test_components_of_chains_stars_and_loops(spark):
     edges = [(i, i + 1) for i in range(100, 140)] + [(7, i) for i in range(20, 60)] + [(3, 3), (8, 9), (9, 8), (8, 9)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert got == {i: 100 for i in range(100, 141)} | {i: 7 for i in (7, *range(20, 60))} | {8: 8, 9: 8}
+
+
+def test_texts_that_quote_one_passage_are_no_candidates(spark):
+    passage = " ".join(f"quoted{i}" for i in range(30))
+    texts = [(i, passage + "".join(f" own{i}x{j}" for j in range(30))) for i in range(20)]  # made up for the test
+    texts += [(100 + i, texts[0][1].replace("own0", "copied") + " end" * i) for i in range(2)]
+    rows = spark.createDataFrame(texts, "id long, text string")
+    sets = _described(rows, 5).select("digest", "id", "size")
+    assert {r["id"] for r in _not_alone(rows, sets, 5, 80, 100).collect()} == {100, 101}
+
+
+def test_bitmap_leaves_out_texts_but_no_wanted_one(spark):
+    rows = spark.range(-500, 1500).withColumn("text", F.lit("x"))
+    wanted = rows.where("id % 7 = 0").select("id")
+    found = {r["id"] for r in _among(rows, wanted).collect()}
+    assert found >= {i for i in range(-500, 1500) if i % 7 == 0} and len(found) < 300
