@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.timelines import latest_before, running_totals
@@ -23,23 +23,28 @@ def purchase_click_attribution(events: DataFrame, window: dt.timedelta = dt.time
                            F.when(recent, F.col("click.ts")).alias("click_ts"))
 
 
-def trailing_spend(invoice: DataFrame, days: int = 90) -> DataFrame:
+def trailing_spend(invoice: DataFrame, days: int = 90, busy_from: int = 100_000) -> DataFrame:
     """For every invoice, what its customer spent in the ``days`` up to it, both ends included.
 
-    That is the customer's running total at the invoice less the one just before the period began, so no task has
-    to hold a period's invoices, and those of one busy customer are spread by day.
+    Each invoice counts up at its moment and down just after its period, so one running total along the customer's
+    timeline tells what is in the period, and no task has to hold a period's invoices.  Timelines of customers with
+    ``busy_from`` invoices or more are cut by day; a day begins with the total of the days before.
     """
-    day = F.to_date("invoice_date")
-    moments = invoice.groupBy("customer_id", "invoice_date").agg(
-        F.sum("total").cast("decimal(20,2)").alias("spend"), F.count("*").alias("invoices"))
-    totals = running_totals(moments, ["customer_id"], "invoice_date", ["spend", "invoices"], day)
-    begins = totals.withColumns({"moment": F.col("invoice_date"), "invoice_date": F.col("invoice_date") - F.lit(dt.timedelta(days=days))})
-    spent = latest_before(begins, totals, "customer_id", "invoice_date", "before").select(
-        "customer_id", F.col("moment").alias("invoice_date"),
-        (F.col("spend") - F.coalesce("before.spend", F.lit(0))).cast("decimal(20,2)").alias("trailing_spend"),
-        (F.col("invoices") - F.coalesce("before.invoices", F.lit(0))).alias("trailing_invoices"))
-    return invoice.select("invoice_id", "customer_id", "invoice_date").join(spent, ["customer_id", "invoice_date"]).select(
-        "invoice_id", "customer_id", "invoice_date", "trailing_spend", "trailing_invoices")
+    key, time = "customer_id", "invoice_date"
+    known = invoice.where(F.col(key).isNotNull() & F.col(time).isNotNull()).select("invoice_id", key, time, "total")
+    busy = known.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= busy_from).select(key, F.lit(True).alias("_busy"))
+    came = known.join(F.broadcast(busy), key, "left").withColumn("_n", F.lit(1))
+    gone = came.withColumns({time: F.col(time) + F.lit(dt.timedelta(days=days, microseconds=1)), "total": -F.col("total"), "_n": F.lit(-1)})
+    line = came.unionAll(gone).withColumn("_day", F.when(F.col("_busy"), F.to_date(time)))
+    earlier = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = line.where("_busy").groupBy(key, "_day").agg(F.sum("total").alias("total"), F.sum("_n").alias("_n")).select(
+        key, "_day", F.sum("total").over(earlier).alias("total"), F.sum("_n").over(earlier).alias("_n")).where("_n is not null")
+    # Totals of the days before have no time of their own, so they come first; invoices of one moment get the same totals.
+    upto = Window.partitionBy(key, "_day").orderBy(F.asc_nulls_first(time)).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    totals = line.select("invoice_id", key, time, "total", "_n", "_day").unionByName(handed_on, allowMissingColumns=True).select(
+        "invoice_id", key, time, F.sum("total").over(upto).cast("decimal(20,2)").alias("trailing_spend"),
+        F.sum("_n").over(upto).alias("trailing_invoices"), "_n")
+    return totals.where((F.col("_n") == 1) & F.col(time).isNotNull()).drop("_n")
 
 
 def active_buyers_per_day(invoice: DataFrame, buyer: DataFrame) -> DataFrame:
