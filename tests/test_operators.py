@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 from tillroll import jobs
 from tillroll.operators.ranking import dense_rank_global, ntile_global, row_number_global, top_levels
 from tillroll.operators.sequences import with_previous
+from tillroll.session import dealt
 
 SEQ_SCHEMA = T.StructType([
     T.StructField("customer_id", T.LongType()),
@@ -133,3 +134,9 @@ def test_invoices_are_reduced_before_they_meet_buyers(spark, data_dir, name):
                 above.append((depth[j], plan[j]))
         kinds = [text for _, text in above if "Join" in text or "Aggregate" in text]
         assert not kinds or "Aggregate" in kinds[0] or "invoice_id" in kinds[0]
+
+
+def test_tasks_stay_small_when_a_table_grows(spark):
+    rows = spark.range(20_000).withColumn("key", F.col("id") % 5000)
+    sizes = dealt(rows, 20_000, "key", rows_per_task=500).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 40 and max(r["count"] for r in sizes) < 1000

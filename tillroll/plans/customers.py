@@ -17,7 +17,7 @@ from tillroll.functions.numeric import exact_mean, percent
 from tillroll.operators.ranking import dense_rank_global, ntile_global, top_k, top_levels
 from tillroll.operators.sequences import with_previous
 from tillroll.operators.shares import share_of_grouped_total
-from tillroll.session import stored
+from tillroll.session import dealt, stored
 
 
 def buyer_names(buyer: DataFrame, name_col: str = "customer_name") -> DataFrame:
@@ -263,11 +263,15 @@ def revenue_by_customer_month(invoice: DataFrame) -> DataFrame:
 
 
 def distinct_tracks_per_customer(invoice_line: DataFrame, invoice: DataFrame) -> DataFrame:
-    """Distinct tracks and lines per customer id over lines whose invoice exists."""
-    lines = invoice_line.select("invoice_id", "track_id").join(invoice.select("invoice_id", "customer_id"),
-                                                               "invoice_id")
-    return lines.groupBy("customer_id").agg(F.count_distinct("track_id").alias("distinct_tracks"),
-                                            F.count(F.lit(1)).alias("number_of_lines"))
+    """Distinct tracks and lines per customer id over lines whose invoice exists.
+
+    There are nearly as many pairs of customer and track as lines, so both steps are dealt to tasks of bounded size.
+    """
+    rows = invoice_line.count()
+    lines = dealt(invoice_line.select("invoice_id", "track_id"), rows, "invoice_id").join(
+        invoice.select("invoice_id", "customer_id"), "invoice_id").select("customer_id", "track_id")
+    bought = dealt(lines, rows, "customer_id", "track_id").groupBy("customer_id", "track_id").agg(F.count(F.lit(1)).alias("_lines"))
+    return bought.groupBy("customer_id").agg(F.count("track_id").alias("distinct_tracks"), F.sum("_lines").alias("number_of_lines"))
 
 
 def mean_lines_per_invoice(invoice_line: DataFrame, invoice: DataFrame, buyer: DataFrame) -> DataFrame:
