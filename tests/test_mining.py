@@ -187,3 +187,16 @@ def test_followers_of_packed_histories():
         sequences = list(itertools.product(range(4), repeat=length))
         counts = next(mining.follower_counts(sequences)(iter(packed))).to_pydict()
         assert counts["buyers"] == [sum(follows(c, s) for c in (5, 6, 9)) for s in sequences]
+
+
+@pytest.mark.parametrize("most_popular", [0, 3])
+def test_recommendations_are_the_same_however_few_tracks_are_popular(spark, most_popular):
+    draw = random.Random(5)
+    invoices = [{"invoice_id": i, "customer_id": i % 40, "invoice_date": dt.datetime(2024, 1, 1), "total": money("1.00"),
+                 "recorded_at": dt.datetime(2024, 1, 1)} for i in range(200)]
+    lines = [{"invoice_id": i, "track_id": min(draw.randrange(30), draw.randrange(30)), "unit_price": money("0.99"), "quantity": 1}
+             for i in range(200) for _ in range(4)]
+    tables = (table(spark, "invoice_line", lines), table(spark, "invoice", invoices), table(spark, "buyer", [{"customer_id": i} for i in range(40)]),
+              table(spark, "track", [{"track_id": i, "name": str(i), "unit_price": money("0.99")} for i in range(30)]))
+    usual = mining.track_recommendations(*tables).collect()
+    assert usual and sorted(usual) == sorted(mining.track_recommendations(*tables, most_popular=most_popular).collect())
