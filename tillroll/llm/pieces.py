@@ -3,12 +3,10 @@
 Texts are cut into words that no piece reaches across.  Each different word is
 encoded once, as a lattice in tables: its substrings up to the longest piece are
 exploded and joined to the piece table, which leaves the edges of the lattice.
-They are grouped by word again and folded with Spark's ``aggregate``: for a unigram
-model the best path by the sum of scores (Viterbi), for a byte-pair model the path
-that its merges take.
+They are grouped again and folded: for a unigram model to the best path by the sum
+of scores (Viterbi), for a byte-pair model to the path that its merges take.
 
-Most running words are among those of a small sample.  Their encodings are sent to
-all tasks, which encode the few other words they meet by the same rules on the spot.
+Groups of texts ask for the words they hold, and the ids go back to them.
 """
 
 from __future__ import annotations
@@ -16,13 +14,15 @@ from __future__ import annotations
 import heapq
 import os
 import re
+import zlib
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+import zstandard
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.sampling import bounded_sample
@@ -32,8 +32,8 @@ BLANK = "▁"
 SIGNS = r"\x00-\x09\x0b-\x1f!-@\[-`{-\u00bf\u2000-\u2bff\u3000-\u303f"
 #: Letters stand apart from signs; blanks go with what is behind them; a line end stands alone.
 WORD = re.compile(rf" *[^ \n{SIGNS}]+| *[{SIGNS}]+| +|\n")
-#: As many cuts as fit the bits of a number; longer words never go through the lattice.
-LONGEST_WORD = 60
+#: Characters of a word in which the pieces of one row of its lattice begin.
+WINDOW = 64
 
 
 class Pieces(NamedTuple):
@@ -55,77 +55,164 @@ def read_pieces(path: str, merges: bool = True) -> Pieces:
     return Pieces(text, [model.get_score(i) for i in ids], next(i for i in ids if model.is_byte(i)), merges)
 
 
-def _byte_ids(char: Column, pieces: Pieces) -> Column:
-    code = F.hex(F.encode(char, "UTF-8"))
-    return F.transform(F.sequence(F.lit(1), F.length(code), F.lit(2)), lambda i: (
-        F.conv(F.substring(code, i, 2), 16, 10).cast("int") + pieces.bytes_from))
-
-
-def _bit(place: Column) -> Column:
-    return F.call_function("shiftleft", F.lit(1).cast("long"), place)
+def _edges(words: DataFrame, pieces: Pieces) -> DataFrame:
+    """(share, number, begin, id): every place where a piece of two or more characters fits a word (share, number, word)."""
+    table = words.sparkSession.createDataFrame([(t, i) for i, t in enumerate(pieces.text) if len(t) > 1], "piece string, id int")
+    longest, size = max(map(len, pieces.text)), F.length("word")
+    # Windows keep the rows of long words short.
+    spans = words.where(size > 1).select("share", "number", "word", F.explode(F.sequence(F.lit(0), size - 2, F.lit(WINDOW))).alias("at"))
+    spans = spans.select("share", "number", "at", F.substring("word", F.col("at") + 1, F.lit(WINDOW + longest - 1)).alias("window"))
+    size = F.length("window")
+    spans = spans.select("*", F.explode(F.sequence(F.lit(0), F.least(size - 2, F.lit(WINDOW - 1)))).alias("begin"))
+    spans = spans.select("*", F.explode(F.sequence(F.lit(2), F.least(size - F.col("begin"), F.lit(longest)))).alias("length"))
+    spans = spans.select("share", "number", (F.col("at") + F.col("begin")).alias("begin"), F.expr("substring(window, begin + 1, length)").alias("part"))
+    # Joined by a hash of the text, which is faster, and then compared.  The piece table has a fixed size.
+    table = F.broadcast(table.withColumn("hash", F.xxhash64("piece")))
+    return spans.withColumn("hash", F.xxhash64("part")).join(table, "hash").where("part = piece").select("share", "number", "begin", "id")
 
 
-def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
-    """Adds ``ids`` to a table of distinct, non-empty words of up to ``LONGEST_WORD`` characters.
+class _Paths:
+    """Finds the paths through the lattices of many words at once.
 
-    A path through a word is a set of cuts, held as the bits of one number.  An edge carries the bits of its
-    two ends and of what lies between them, so the folds compare numbers only.
+    The words stand behind each other with one place between them.  Each step takes one edge of every word.
     """
-    table = words.sparkSession.createDataFrame(
-        [(t, i, s) for i, (t, s) in enumerate(zip(pieces.text, pieces.score)) if t], "piece string, id int, score double")
-    longest = max(map(len, pieces.text))
-    size, others = F.length("word"), [c for c in words.columns if c != "word"]
-    spans = words.select("word", *others, F.explode(F.sequence(F.lit(0), size - 1)).alias("begin"))
-    spans = spans.select("word", *others, "begin", F.explode(F.sequence(F.lit(1), F.least(size - F.col("begin"), F.lit(longest)))).alias("length"))
-    spans = spans.select("word", *others, "begin", (F.col("begin") + F.col("length")).alias("end"), F.expr("substring(word, begin + 1, length)").alias("part"))
-    # Joined by a hash of the text, which is faster, and then compared.  The piece table has a fixed size.
-    # Single characters stay even if they are no piece.
-    table = F.broadcast(table.withColumn("hash", F.xxhash64("piece")))
-    edges = spans.withColumn("hash", F.xxhash64("part")).join(table, "hash", "left").where("part = piece or end = begin + 1")
-    ends = _bit(F.col("begin")).bitwiseOR(_bit(F.col("end"))).alias("ends")
-    inner = (_bit(F.col("end")) - _bit(F.col("begin") + 1)).alias("inner")
-    cost = F.coalesce(-F.col("score"), F.lit(1e12)).alias("cost")
-    order = [cost, "begin"] if pieces.merges else ["end", "begin", cost]
-    lattice = edges.groupBy("word").agg(
-        F.sort_array(F.collect_list(F.struct(*order, ends, inner, "id"))).alias("edges"), *(F.first(c).alias(c) for c in others))
-    fold = _merged if pieces.merges else _cheapest
-    paths = lattice.select("word", *others, "edges", fold(F.col("edges"), F.length("word")).alias("cuts"))
-    cuts = F.col("cuts")
-    taken = F.filter("edges", lambda e: (cuts.bitwiseAND(e["ends"]) == e["ends"]) & (cuts.bitwiseAND(e["inner"]) == 0))
-    taken = F.sort_array(F.transform(taken, lambda e: F.struct(e["begin"].alias("begin"), e["id"].alias("id"))))
-
-    def ids(piece: Column) -> Column:
-        char = F.substring(F.col("word"), piece["begin"] + 1, F.lit(1))
-        return F.when(piece["id"].isNotNull(), F.array(piece["id"])).otherwise(_byte_ids(char, pieces))
 
-    return paths.select("word", *others, F.flatten(F.transform(taken, ids)).alias("ids"))
+    def __init__(self, pieces: Pieces) -> None:
+        self.merges, self.bytes_from = pieces.merges, pieces.bytes_from
+        self.size = np.array([len(t) for t in pieces.text])
+        self.cost = -np.array(pieces.score, float)
+        self.single = np.full(0x110000, -1, np.int32)
+        for i, t in enumerate(pieces.text):
+            if len(t) == 1:
+                self.single[ord(t)] = i
+
+    def ids(self, words: list[str], number: np.ndarray, begin: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Number of ids of each word, and all ids."""
+        chars = np.frombuffer("".join([w + "\0" for w in words]).encode("utf-32-le"), np.uint32)
+        bounds = np.cumsum([0, *(len(w) + 1 for w in words)])
+        fold = self._merged if self.merges else self._cheapest
+        cut, ids = fold(self.single[chars], bounds, number, bounds[number] + begin, piece)
+        cut[bounds[1:] - 1] = False
+        at = np.flatnonzero(cut)
+        ids, sizes = ids[at], np.ones(len(at), int)
+        unknown = ids < 0
+        spelt = [chr(c).encode() for c in chars[at[unknown]]]
+        sizes[unknown] = [len(s) for s in spelt]
+        ids, unknown = np.repeat(ids, sizes), np.repeat(unknown, sizes)
+        ids[unknown] = np.frombuffer(b"".join(spelt), np.uint8).astype(np.int32) + self.bytes_from
+        return np.diff(np.concatenate([[0], np.cumsum(sizes)])[np.searchsorted(at, bounds)]), ids
+
+    def _merged(self, ids: np.ndarray, bounds: np.ndarray, number: np.ndarray, begin: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cuts left by byte-pair merges, the best possible one first, of equal ones the leftmost.
+
+        The edges are taken in that order.  Only a merge beside the part made last can come before edges already passed.
+        """
+        order = np.lexsort((begin, self.cost[piece], number))
+        begin, piece = begin[order], piece[order]
+        end = begin + self.size[piece]
+        cut, after, before = np.ones(len(ids), bool), np.arange(1, len(ids) + 2), np.arange(-1, len(ids))
+        longest = self.size.max()
+        edge = np.full((len(ids), longest + 1), len(order), np.int32)  # by begin and length; 0 is no length
+        edge[begin, end - begin] = np.arange(len(order))
+        now, last = np.searchsorted(number[order], np.arange(len(bounds) - 1)), np.searchsorted(number[order], np.arange(len(bounds) - 1), "right")
+        following = now + 1
+        while True:
+            going = now < last
+            if not going.all():
+                now, following, last = now[going], following[going], last[going]
+            if not len(now):
+                return cut, ids
+            a, b = begin[now], end[now]
+            middle = after[a]
+            fits = np.flatnonzero(cut[a] & (after[middle] == b))
+            a, b = a[fits], b[fits]
+            cut[middle[fits]] = False
+            after[a], before[b], ids[a] = b, a, piece[now[fits]]
+            left, right = b - before[a], after[b] - a
+            beside = np.minimum(edge[before[a], np.where(left > longest, 0, left)], edge[a, np.where(right > longest, 0, right)])
+            now = following.copy()
+            now[fits] = np.minimum(beside, following[fits])
+            following += now == following
+
+    @staticmethod
+    def _steps(number: np.ndarray, *order: np.ndarray) -> Iterator[np.ndarray]:
+        """The first edges of all words, then the second ones, and so on."""
+        edges = np.lexsort((*order[::-1], number))
+        number = number[edges]
+        place = np.arange(len(edges)) - np.searchsorted(number, number)
+        return iter(np.split(edges[np.argsort(place, kind="stable")], np.cumsum(np.bincount(place))[:-1]))
+
+    def _cheapest(self, ids: np.ndarray, bounds: np.ndarray, number: np.ndarray, begin: np.ndarray, piece: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cuts of the path with the lowest sum of costs (Viterbi), from the best paths to all earlier places."""
+        chars = np.delete(np.arange(len(ids)), bounds[1:] - 1)
+        number = np.concatenate([number, np.searchsorted(bounds, chars, "right") - 1])
+        begin, piece = np.concatenate([begin, chars]), np.concatenate([piece, ids[chars]])
+        cost, end = np.where(piece < 0, 1e12, self.cost[piece]), begin + np.where(piece < 0, 1, self.size[piece])
+        best, last = np.full(len(ids), np.inf), np.zeros(len(ids), int)
+        best[bounds[:-1]] = 0
+        for step in self._steps(number, end, begin, cost):
+            new = best[begin[step]] + cost[step]
+            step = step[new < best[end[step]]]
+            best[end[step]], last[end[step]] = best[begin[step]] + cost[step], step
+        cut, at, start = np.zeros(len(ids), bool), bounds[1:] - 1, bounds[:-1]
+        while len(at):
+            at, start = at[at > start], start[at > start]
+            edge = last[at]
+            at = begin[edge]
+            cut[at], ids[at] = True, piece[edge]
+        return cut, ids
+
+
+def _answers(asked: DataFrame, pieces: Pieces) -> DataFrame:
+    """(asker, words, ids) for rows (share, question): an asker's number and its words, joined by ``BLANK``, which no word holds.
+
+    All questions for one word have the same share, so each different word is encoded once.
+    """
+    asked = asked.repartition("share")
+    words = asked.select("share", F.explode(F.expr(f"slice(split(question, '{BLANK}'), 2, 2147483647)")).alias("word")).distinct()
+    words = words.withColumn("number", F.row_number().over(Window.partitionBy("share").orderBy("word")) - 1)
+    edges = _edges(words, pieces)
 
+    def answer(questions: pa.Table, edges: pa.Table) -> pa.Table:
+        asked = [q.split(BLANK) for q in questions.column("question").to_pylist()]
+        words = sorted({w for q in asked for w in q[1:]})
+        sizes, ids = _Paths(pieces).ids(words, *(edges.column(c).to_numpy() for c in ("number", "begin", "id")))
+        ends, place = np.cumsum(sizes), {w: i for i, w in enumerate(words)}
+        out = []
+        for _, *own in asked:
+            at = np.array([place[w] for w in own])
+            size = sizes[at]
+            taken = np.repeat(ends[at] - np.cumsum(size), size) + np.arange(size.sum())
+            out.append(zstandard.compress(np.concatenate([size, ids[taken]]).astype(np.int32).tobytes(), 1))
+        return pa.table({"asker": pa.array([int(q[0]) for q in asked], pa.int32()), "words": [BLANK.join(q[1:]) for q in asked],
+                         "ids": pa.array(out, pa.binary())})
 
-def _merged(edges: Column, size: Column) -> Column:
-    """Cuts left by byte-pair merges.  No merge makes a better one possible, so one pass over the edges does."""
+    return asked.select(F.col("share").alias("asked"), "question").groupBy("asked").cogroup(edges.groupBy("share")).applyInArrow(answer, "asker int, words string, ids binary")
 
-    def merge(cuts: Column, edge: Column) -> Column:
-        fits = (cuts.bitwiseAND(edge["ends"]) == edge["ends"]) & (F.bit_count(cuts.bitwiseAND(edge["inner"])) == 1)
-        return F.when(fits, cuts - cuts.bitwiseAND(edge["inner"])).otherwise(cuts)
 
-    return F.aggregate(edges, _bit(size + 1) - 1, merge)
+def _told(words: str, ids: bytes) -> Iterator[tuple[str, bytes]]:
+    """The words of an answer, each with the bytes of its ids."""
+    own, numbers = words.split(BLANK), zstandard.decompress(ids)
+    ends = (np.cumsum(np.frombuffer(numbers, np.int32, len(own)), dtype=int) + len(own)) * 4
+    return zip(own, map(numbers.__getitem__, map(slice, [len(own) * 4, *ends[:-1].tolist()], ends.tolist())))
 
 
-def _cheapest(edges: Column, size: Column) -> Column:
-    """Cuts of the path with the lowest sum of costs, from the best paths to all earlier places."""
-    start = F.array(F.struct(F.lit(0.0).alias("cost"), F.lit(1).cast("long").alias("cuts")))
+def encode_words(words: DataFrame, pieces: Pieces, shares: int = 32) -> DataFrame:
+    """(word, ids) for a table of distinct, non-empty words of any length."""
+    asked = words.groupBy(F.expr(f"cast(crc32(word) % {shares} as int)").alias("share")).agg(
+        F.concat_ws(BLANK, F.lit("0"), F.collect_list("word")).alias("question"))
 
-    def extend(best: Column, edge: Column) -> Column:
-        before = F.get(best, edge["begin"])
-        new = F.struct((before["cost"] + edge["cost"]).alias("cost"), before["cuts"].bitwiseOR(edge["ends"]).alias("cuts"))
-        return F.when(F.size(best) == edge["end"], F.concat(best, F.array(new))).when(
-            new["cost"] < F.get(best, edge["end"])["cost"], F.concat(F.slice(best, F.lit(1), edge["end"]), F.array(new))).otherwise(best)
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, ids in zip(batch.column("words").to_pylist(), batch.column("ids").to_pylist()):
+                told = dict(_told(words, ids))
+                yield pa.record_batch({"word": pa.array(told), "ids": pa.array([np.frombuffer(i, np.int32) for i in told.values()], pa.list_(pa.int32()))})
 
-    return F.aggregate(edges, start, extend, lambda best: F.get(best, size)["cuts"])
+    return _answers(asked, pieces).mapInArrow(rows, "word string, ids array<int>")
 
 
 class _InPlace:
-    """Encodes single words of any length by the same rules as ``encode_words``."""
+    """Encodes a single word without tables, by the same rules as ``encode_words``: what to compare them with."""
 
     def __init__(self, pieces: Pieces) -> None:
         self.pieces = pieces
@@ -185,40 +272,57 @@ def _cut(text: str | None) -> list[str]:
 
 
 def encode_texts(documents: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: str = "text",
-                 most_sampled: int = 5000, most_common: int = 50_000) -> DataFrame:
+                 most_sampled: int = 5000, most_common: int = 50_000, group_bytes: int = 32_000_000) -> DataFrame:
     """(id, ids) for each document, the same ids as the model's own encoder gives; empty for null and empty texts.
 
     Repeated rows stay repeated; other columns are ignored.  The ``most_common`` words of ``most_sampled`` documents
-    are encoded as lattices and sent to all tasks.  A task encodes any other word where it finds it, so no text travels.
+    are encoded first and sent to all tasks.  The texts are dealt to groups of about ``group_bytes``; a group asks once
+    for each other word it holds.
     """
     texts = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     @F.arrow_udf("array<string>")
     def words(column: pa.Array) -> pa.Array:
-        return pa.array([sorted(w for w in set(_cut(t.as_py())) if len(w) <= LONGEST_WORD) for t in column], pa.list_(pa.string()))
+        return pa.array([sorted(set(_cut(t.as_py()))) for t in column], pa.list_(pa.string()))
 
     sampled = bounded_sample(texts, "id", most_sampled).select(F.explode(words("text")).alias("word"))
-    common = sampled.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most_common).select("word").repartition("word")
+    common = sampled.groupBy("word").count().orderBy(F.desc("count"), "word").limit(most_common).select("word")
     known = {r["word"]: np.array(r["ids"], np.int32).tobytes() for r in encode_words(common, pieces).toLocalIterator()}
     shared = documents.sparkSession.sparkContext.broadcast(known)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        usual, seldom, in_place = shared.value, {}, _InPlace(pieces)
-        for part in (batch.slice(at, 500) for batch in batches for at in range(0, len(batch), 500)):
-            out, ends = [], [0]
-            for text in part.column("text"):
-                own = _cut(text.as_py())
-                for word in own:
-                    if word not in usual and word not in seldom:
-                        seldom[word] = np.array(in_place.encode(word), np.int32).tobytes()
-                out.append(b"".join([usual.get(w) or seldom[w] for w in own]))
-                ends.append(ends[-1] + len(out[-1]) // 4)
-                if len(seldom) > most_common:
-                    seldom.clear()
+    groups = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // group_bytes + 1
+    shares = 2 * groups
+
+    @F.arrow_udf("binary")
+    def packed(column: pa.Array) -> pa.Array:
+        return pa.array([zstandard.compress((t.as_py() or "").encode(), 1) for t in column], pa.binary())
+
+    # A text's group depends on the row alone, so it is the same whenever the texts are read.
+    dealt = texts.select(F.expr(f"cast(pmod(xxhash64(id, text), {groups}) as int)").alias("asker"), "id", packed("text").alias("text")).repartition("asker")
+
+    def ask(group: pa.Table) -> pa.Table:
+        own: set[str] = set()
+        for text in group.column("text"):
+            own.update(_cut(zstandard.decompress(text.as_py()).decode()))
+        asker, questions = str(group.column("asker")[0]), {}
+        for word in sorted(own - shared.value.keys()):
+            questions.setdefault(zlib.crc32(word.encode()) % shares, [asker]).append(word)
+        return pa.table({"share": pa.array(questions, pa.int32()), "question": pa.array(map(BLANK.join, questions.values()), pa.string())})
+
+    def encode(group: pa.Table, answers: pa.Table) -> pa.Table:
+        told = dict(shared.value)
+        for words, ids in zip(answers.column("words"), answers.column("ids")):
+            told.update(_told(words.as_py(), ids.as_py()))
+        parts = []
+        for part in group.select(["id", "text"]).to_batches(500):
+            out = [b"".join(map(told.__getitem__, _cut(zstandard.decompress(t.as_py()).decode()))) for t in part.column("text")]
+            ends = np.cumsum([0, *(len(o) // 4 for o in out)])
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(out), np.int32)))
-            yield pa.record_batch({id_col: part.column("id"), "ids": ids})
+            parts.append(pa.record_batch({id_col: part.column("id"), "ids": ids}))
+        return pa.Table.from_batches(parts, pa.schema({id_col: group.schema.field("id").type, "ids": pa.list_(pa.int32())}))
 
-    return texts.mapInArrow(encode, f"`{id_col}` {documents.schema[id_col].dataType.simpleString()}, ids array<int>")
+    answers = _answers(dealt.groupBy("asker").applyInArrow(ask, "share int, question string"), pieces)
+    return dealt.groupBy("asker").cogroup(answers.groupBy("asker")).applyInArrow(
+        encode, f"`{id_col}` {documents.schema[id_col].dataType.simpleString()}, ids array<int>")
 
 
 def _decoder(pieces: Pieces) -> Callable[[pa.Scalar], str | None]:
