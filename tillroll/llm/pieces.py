@@ -11,7 +11,6 @@ Groups of texts ask for the words they hold, and the ids go back to them.
 
 from __future__ import annotations
 
-import heapq
 import os
 import re
 import zlib
@@ -34,6 +33,8 @@ SIGNS = r"\x00-\x09\x0b-\x1f!-@\[-`{-\u00bf\u2000-\u2bff\u3000-\u303f"
 WORD = re.compile(rf" *[^ \n{SIGNS}]+| *[{SIGNS}]+| +|\n")
 #: Characters of a word in which the pieces of one row of its lattice begin.
 WINDOW = 64
+#: So few words are faster folded one by one than all at once: what is left of a table are its longest words.
+FEW = 24
 
 
 class Pieces(NamedTuple):
@@ -120,8 +121,8 @@ class _Paths:
             going = now < last
             if not going.all():
                 now, following, last = now[going], following[going], last[going]
-            if not len(now):
-                return cut, ids
+            if len(now) < FEW:
+                break
             a, b = begin[now], end[now]
             middle = after[a]
             fits = np.flatnonzero(cut[a] & (after[middle] == b))
@@ -133,6 +134,25 @@ class _Paths:
             now = following.copy()
             now[fits] = np.minimum(beside, following[fits])
             following += now == following
+        parts = [memoryview(p) for p in (begin, end, piece, cut, after, before, ids, edge)]
+        for bounds_of_edges in zip(now.tolist(), following.tolist(), last.tolist()):
+            self._merge_on(*bounds_of_edges, int(longest), *parts)
+        return cut, ids
+
+    @staticmethod
+    def _merge_on(now: int, following: int, last: int, longest: int, begin: memoryview, end: memoryview, piece: memoryview,
+                  cut: memoryview, after: memoryview, before: memoryview, ids: memoryview, edge: memoryview) -> None:
+        """Goes on with the merges of one word in the same way."""
+        while now < last:
+            a, b = begin[now], end[now]
+            middle, taken = after[a], now
+            now = following
+            if cut[a] and after[middle] == b:
+                cut[middle] = False
+                after[a], before[b], ids[a] = b, a, piece[taken]
+                left, right = b - before[a], after[b] - a
+                now = min(now, edge[before[a], 0 if left > longest else left], edge[a, 0 if right > longest else right])
+            following += now == following
 
     @staticmethod
     def _steps(number: np.ndarray, *order: np.ndarray) -> Iterator[np.ndarray]:
@@ -163,12 +183,18 @@ class _Paths:
         return cut, ids
 
 
-def _answers(asked: DataFrame, pieces: Pieces) -> DataFrame:
+def _dealt(rows: DataFrame, key: str, keys: int) -> DataFrame:
+    """Rows of a key together.  Many keys get a task each, so that tasks don't grow with the table."""
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(keys, key) if keys > usual else rows.repartition(key)
+
+
+def _answers(asked: DataFrame, pieces: Pieces, shares: int) -> DataFrame:
     """(asker, words, ids) for rows (share, question): an asker's number and its words, joined by ``BLANK``, which no word holds.
 
     All questions for one word have the same share, so each different word is encoded once.
     """
-    asked = asked.repartition("share")
+    asked = _dealt(asked, "share", shares)
     words = asked.select("share", F.explode(F.expr(f"slice(split(question, '{BLANK}'), 2, 2147483647)")).alias("word")).distinct()
     words = words.withColumn("number", F.row_number().over(Window.partitionBy("share").orderBy("word")) - 1)
     edges = _edges(words, pieces)
@@ -208,62 +234,7 @@ def encode_words(words: DataFrame, pieces: Pieces, shares: int = 32) -> DataFram
                 told = dict(_told(words, ids))
                 yield pa.record_batch({"word": pa.array(told), "ids": pa.array([np.frombuffer(i, np.int32) for i in told.values()], pa.list_(pa.int32()))})
 
-    return _answers(asked, pieces).mapInArrow(rows, "word string, ids array<int>")
-
-
-class _InPlace:
-    """Encodes a single word without tables, by the same rules as ``encode_words``: what to compare them with."""
-
-    def __init__(self, pieces: Pieces) -> None:
-        self.pieces = pieces
-        self.known = {t: i for i, t in enumerate(pieces.text) if t}
-
-    def encode(self, word: str) -> list[int]:
-        parts = self._merged(word) if self.pieces.merges else self._cheapest(word)
-        return [i for p in parts for i in ([self.known[p]] if p in self.known else [self.pieces.bytes_from + b for b in p.encode()])]
-
-    def _merged(self, word: str) -> list[str]:
-        size = len(word)
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))  # next and previous begin of a part
-        queue: list[tuple[float, int, int, int]] = []
-
-        def offer(a: int) -> None:
-            if a >= 0 and after[a] < size:
-                middle = after[a]
-                if (i := self.known.get(word[a : after[middle]])) is not None:
-                    heapq.heappush(queue, (-self.pieces.score[i], a, middle, after[middle]))
-
-        for a in range(size - 1):
-            offer(a)
-        while queue:
-            _, a, middle, end = heapq.heappop(queue)
-            if after[a] != middle or after[middle] != end:
-                continue
-            after[a], after[middle] = end, -1
-            if end < size:
-                before[end] = a
-            offer(a)
-            offer(before[a])
-        parts, a = [], 0
-        while a < size:
-            parts.append(word[a : after[a]])
-            a = after[a]
-        return parts
-
-    def _cheapest(self, word: str) -> list[str]:
-        longest = max(map(len, self.known))
-        best = [(0.0, 0)]
-        for end in range(1, len(word) + 1):
-            options = [(best[a][0] - self.pieces.score[i], a) for a in range(max(0, end - longest), end)
-                       if (i := self.known.get(word[a:end])) is not None]
-            if word[end - 1] not in self.known:
-                options.append((best[end - 1][0] + 1e12, end - 1))
-            best.append(min(options))
-        parts, end = [], len(word)
-        while end:
-            parts.append(word[best[end][1] : end])
-            end = best[end][1]
-        return parts[::-1]
+    return _answers(asked, pieces, shares).mapInArrow(rows, "word string, ids array<int>")
 
 
 def _cut(text: str | None) -> list[str]:
@@ -272,7 +243,7 @@ def _cut(text: str | None) -> list[str]:
 
 
 def encode_texts(documents: DataFrame, pieces: Pieces, id_col: str = "doc_id", text_col: str = "text",
-                 most_sampled: int = 5000, most_common: int = 50_000, group_bytes: int = 32_000_000) -> DataFrame:
+                 most_sampled: int = 5000, most_common: int = 50_000, group_bytes: int = 16_000_000) -> DataFrame:
     """(id, ids) for each document, the same ids as the model's own encoder gives; empty for null and empty texts.
 
     Repeated rows stay repeated; other columns are ignored.  The ``most_common`` words of ``most_sampled`` documents
@@ -297,7 +268,8 @@ def encode_texts(documents: DataFrame, pieces: Pieces, id_col: str = "doc_id", t
         return pa.array([zstandard.compress((t.as_py() or "").encode(), 1) for t in column], pa.binary())
 
     # A text's group depends on the row alone, so it is the same whenever the texts are read.
-    dealt = texts.select(F.expr(f"cast(pmod(xxhash64(id, text), {groups}) as int)").alias("asker"), "id", packed("text").alias("text")).repartition("asker")
+    dealt = texts.select(F.expr(f"cast(pmod(xxhash64(id, text), {groups}) as int)").alias("asker"), "id", packed("text").alias("text"))
+    dealt = _dealt(dealt, "asker", groups)
 
     def ask(group: pa.Table) -> pa.Table:
         own: set[str] = set()
@@ -320,7 +292,7 @@ def encode_texts(documents: DataFrame, pieces: Pieces, id_col: str = "doc_id", t
             parts.append(pa.record_batch({id_col: part.column("id"), "ids": ids}))
         return pa.Table.from_batches(parts, pa.schema({id_col: group.schema.field("id").type, "ids": pa.list_(pa.int32())}))
 
-    answers = _answers(dealt.groupBy("asker").applyInArrow(ask, "share int, question string"), pieces)
+    answers = _answers(dealt.groupBy("asker").applyInArrow(ask, "share int, question string"), pieces, shares)
     return dealt.groupBy("asker").cogroup(answers.groupBy("asker")).applyInArrow(
         encode, f"`{id_col}` {documents.schema[id_col].dataType.simpleString()}, ids array<int>")
 
